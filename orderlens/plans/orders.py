@@ -52,6 +52,45 @@ REQUIRED_FEATURES = [
     "payment_installments",
     "payment_value",
 ]
+# Columns of the order facts, in output order.
+FACT_COLUMNS = [
+    "order_id",
+    "review_id",
+    "review_score",
+    "review_creation_date",
+    "review_answer_timestamp",
+    "historical_review",
+    "customer_id",
+    "order_status",
+    "order_purchase_timestamp",
+    "order_approved_at",
+    "order_delivered_carrier_date",
+    "order_delivered_customer_date",
+    "order_estimated_delivery_date",
+    "price",
+    "freight_value",
+    "total_items",
+    "shipping_limit_date",
+    "product_id",
+    "seller_id",
+    "customer_unique_id",
+    "customer_zip_code_prefix",
+    "customer_city",
+    "customer_state",
+    "customer_history",
+    "product_category_name",
+    "product_name_lenght",
+    "product_description_lenght",
+    "product_photos_qty",
+    "product_weight_g",
+    "product_length_cm",
+    "product_height_cm",
+    "product_width_cm",
+    "payment_sequential",
+    "payment_installments",
+    "payment_value",
+    "payment_type",
+]
 # Feature order of the model table; indicator entries follow by key.
 FEATURE_COLUMNS = SCALED_FEATURES + [
     "total_items",
@@ -151,44 +190,7 @@ def build_order_facts(
     hot_products = frequent_keys(items.select("product_id"), "product_id", hot_share)
     facts = lookup_join(facts, translated, "product_id", "inner", hot_keys=hot_products,
                         salt_columns=["order_id"])
-    return facts.select(
-        "order_id",
-        "review_id",
-        "review_score",
-        "review_creation_date",
-        "review_answer_timestamp",
-        "historical_review",
-        "customer_id",
-        "order_status",
-        "order_purchase_timestamp",
-        "order_approved_at",
-        "order_delivered_carrier_date",
-        "order_delivered_customer_date",
-        "order_estimated_delivery_date",
-        "price",
-        "freight_value",
-        "total_items",
-        "shipping_limit_date",
-        "product_id",
-        "seller_id",
-        "customer_unique_id",
-        "customer_zip_code_prefix",
-        "customer_city",
-        "customer_state",
-        "customer_history",
-        "product_category_name",
-        "product_name_lenght",
-        "product_description_lenght",
-        "product_photos_qty",
-        "product_weight_g",
-        "product_length_cm",
-        "product_height_cm",
-        "product_width_cm",
-        "payment_sequential",
-        "payment_installments",
-        "payment_value",
-        "payment_type",
-    )
+    return facts.select(*FACT_COLUMNS)
 
 
 def build_feature_table(facts: DataFrame) -> DataFrame:
