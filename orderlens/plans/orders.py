@@ -34,6 +34,7 @@ from orderlens.operators.skew import broadcast_if_small, frequent_keys, lookup_j
 from orderlens.plans.reviews import CLEANED_REVIEWS_SQL, clean_review_versions
 from orderlens.plans.sqlparts import elapsed_days as sql_days
 from orderlens.plans.sqlparts import iso_time
+from orderlens.session import materialize
 from orderlens.sources.tables import read_table
 
 SCALED_FEATURES = [
@@ -199,8 +200,9 @@ def build_feature_table(facts: DataFrame) -> DataFrame:
     Indicator levels and category shares are learned from all facts; rows
     missing a required feature are then dropped, and min-max scaling is
     learned from the remaining rows.  A constant column scales to NULL.
+    The facts are materialized once, since four passes read them.
     """
-    f = facts.withColumn(
+    f = materialize(facts).withColumn(
         "time_to_deliver_to_customer",
         elapsed_days(parse_iso_time("order_purchase_timestamp"), parse_iso_time("order_delivered_customer_date")),
     )

@@ -49,3 +49,15 @@ def job_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     path = os.path.join(checkpoint_root(spark), "orderlens", f"{job}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the copy.
+
+    Used where a costly plan feeds several later passes (levels, shares and
+    ranges of the model table): each pass then scans the written copy instead
+    of recomputing the joins, and the lineage is cut, so a lost executor only
+    costs the re-read of its own blocks.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
