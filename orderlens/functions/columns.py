@@ -28,9 +28,12 @@ def any_present_flag(cols: Sequence[Column | str]) -> Column:
 
 
 def threshold_label(c: Column | str, threshold: float = 4) -> Column:
-    """1 when the value is at least ``threshold``; NULL and NaN give 0."""
-    c = _col(c)
-    return F.when(c >= F.lit(threshold), 1).otherwise(0).cast("int")
+    """1 when the value is at least ``threshold``; NULL and NaN give 0.
+
+    Spark orders NaN above every number, so NaN is first read as missing.
+    """
+    value = nan_to_null(_col(c).cast("double"))
+    return F.when(value >= F.lit(float(threshold)), 1).otherwise(0).cast("int")
 
 
 def sorted_distinct_concat(c: Column | str, sep: str = ", ") -> Column:
