@@ -104,13 +104,3 @@ def lookup_join(
         for c in values
     ]
     return joined.select(*out)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast for a reference table after checking its row count.
-
-    Meant for small, slowly changing reference tables (category names): the
-    count is cheap there.  Larger tables are returned unhinted, leaving the
-    choice to Spark's size estimates and adaptive execution.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

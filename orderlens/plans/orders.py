@@ -30,7 +30,7 @@ from orderlens.functions.timestamps import elapsed_days, parse_iso_time
 from orderlens.operators.distributions import value_counts as value_counts_of
 from orderlens.operators.features import frequency_encode, indicator_map, min_max_scale
 from orderlens.operators.relational import drop_incomplete, group_count_flag, top_groups, translate_column
-from orderlens.operators.skew import broadcast_if_small, frequent_keys, lookup_join
+from orderlens.operators.skew import frequent_keys, lookup_join
 from orderlens.plans.reviews import CLEANED_REVIEWS_SQL, clean_review_versions
 from orderlens.plans.sqlparts import elapsed_days as sql_days
 from orderlens.plans.sqlparts import iso_time
@@ -155,12 +155,11 @@ def flag_returning_customers(customers: DataFrame) -> DataFrame:
 def translate_product_categories(products: DataFrame, names: DataFrame) -> DataFrame:
     """Products with their category replaced by its English name; others dropped.
 
-    The name table is a small reference table and is broadcast after a
-    row-count check.
+    The name table is a small reference table that does not grow with the
+    data; Spark broadcasts it once its size estimate passes the broadcast
+    threshold check, and falls back to a shuffle join otherwise.
     """
-    lookup = broadcast_if_small(
-        names.select("product_category_name", "product_category_name_english")
-    )
+    lookup = names.select("product_category_name", "product_category_name_english")
     return translate_column(products, lookup, "product_category_name", "product_category_name_english")
 
 
