@@ -19,6 +19,12 @@ from pyspark.sql.types import StringType, StructType
 # Text that an extract uses for a missing value.
 MISSING_TOKENS = ("NA", "N/A", "null", "NaN")
 
+# Spark compares every unquoted-and-unescaped value with ``nullValue``; an
+# unquoted empty field is reported as ``nullValue`` and a quoted empty field
+# as ``emptyValue``.  A sentinel that never occurs in data therefore tells
+# the two apart: the empty field becomes NULL, quoted ``""`` stays empty text.
+_UNQUOTED_EMPTY = "\u0000unquoted-empty\u0000"
+
 
 def read_csv_extract(
     spark: SparkSession,
@@ -39,7 +45,7 @@ def read_csv_extract(
         .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", "")
+        .option("nullValue", _UNQUOTED_EMPTY)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
