@@ -179,9 +179,24 @@ def build_order_facts(
     dropped (the product join key is the roll-up's joined product list).
     Orders without payments keep NULL payment columns.
     """
+    return join_order_facts(
+        clean_review_versions(reviews), orders, items, customers, products, category_names, payments, hot_share
+    )
+
+
+def join_order_facts(
+    cleaned_reviews: DataFrame,
+    orders: DataFrame,
+    items: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    category_names: DataFrame,
+    payments: DataFrame,
+    hot_share: float = 0.001,
+) -> DataFrame:
+    """``build_order_facts`` from reviews already reduced to one per order and review id."""
     facts = (
-        clean_review_versions(reviews)
-        .join(orders, "order_id", "inner")
+        cleaned_reviews.join(orders, "order_id", "inner")
         .join(rollup_order_lines(items), "order_id", "left")
         .join(rollup_payment_rows(payments), "order_id", "left")
         .join(flag_returning_customers(customers), "customer_id", "inner")

@@ -20,6 +20,8 @@ from orderlens.operators.relational import keep_latest
 from orderlens.session import materialize
 
 BUCKET = "__bucket"
+# False on a tombstone: a deleted key whose bucket must still be rewritten.
+LIVE = "__live"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -32,8 +34,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a table written by ``merge_into`` (bucket column dropped)."""
-    return spark.read.parquet(path).drop(BUCKET)
+    """The current rows of a table written by ``merge_into`` (bookkeeping columns dropped)."""
+    return spark.read.parquet(path).where(F.col(LIVE)).drop(BUCKET, LIVE)
 
 
 def merge_into(
@@ -44,6 +46,7 @@ def merge_into(
     latest: str | None = None,
     tie_break: Sequence[Column] = (),
     nulls_latest: bool = True,
+    delete_keys: DataFrame | None = None,
 ) -> None:
     """Upsert ``updates`` (any number of rows per key) into the table at ``path``.
 
@@ -51,17 +54,43 @@ def merge_into(
     (``updates`` must then be unique on ``keys``).  With ``latest`` the row
     with the latest value of that column wins among stored and new rows, ties
     broken by ``tie_break``; a NULL counts as latest when ``nulls_latest``.
+    Stored rows whose key is in ``delete_keys`` are removed first.
     """
     spark = updates.sparkSession
-    keyed = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
+
+    def bucket_of(df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
+
+    if delete_keys is not None and latest is not None:
+        raise ValueError("deletes combine with replacing upserts only")
+    keyed = bucket_of(updates).withColumn(LIVE, F.lit(True))
+    removed = bucket_of(delete_keys.select(*keys).distinct()) if delete_keys is not None else None
     if table_exists(spark, path):
-        touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
+        touched_df = keyed.select(BUCKET)
+        if removed is not None:
+            touched_df = touched_df.union(removed.select(BUCKET))
+        touched = [r[0] for r in touched_df.distinct().collect()]
         stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
         if latest is None:
             stored = stored.join(keyed.select(*keys), list(keys), "left_anti")
+        if removed is not None:
+            stored = stored.join(removed.select(*keys), list(keys), "left_anti")
         combined = stored.unionByName(keyed.select(*stored.columns))
     else:
         combined = keyed
+    if removed is not None:
+        # Deleted keys that are not re-inserted leave a tombstone, so their
+        # bucket appears in the output and is rewritten without them.
+        gone = removed.join(keyed.select(*keys), list(keys), "left_anti")
+        types = dict(keyed.dtypes)
+        tombstones = gone.select(
+            *[
+                F.col(c) if c in keys or c == BUCKET
+                else (F.lit(False) if c == LIVE else F.lit(None).cast(types[c])).alias(c)
+                for c in keyed.columns
+            ]
+        )
+        combined = combined.unionByName(tombstones.select(*combined.columns))
     if latest is not None:
         combined = keep_latest(combined, keys, latest, tie_break, nulls_latest=nulls_latest)
     # Cut the lineage to the stored buckets before they are overwritten.
