@@ -1,0 +1,239 @@
+"""Second-order (Newton) gradient boosting for binary labels on Spark.
+
+Each round follows Chen and Guestrin (KDD 2016): with the current margin,
+every row gets the gradient ``g`` and hessian ``h`` of the loss; a
+regression tree is fitted to ``-g/h`` with weight ``h`` (MLlib's
+``DecisionTreeRegressor``, whose weighted variance split gain equals the
+second-order gain with lambda 0), and every leaf is set to
+``-eta * G / (H + lambda)`` over its rows.  ``G`` and ``H`` come directly from
+the fitted tree's weighted leaf statistics, so no extra pass is needed.
+
+Objectives: ``logistic`` (``g = p - y``, ``h = p(1 - p)``, floored) and
+``hinge`` (labels as -1/1, ``g = -y``, ``h = 1`` on rows with
+``y * margin < 1``; other rows sit the round out).  A row is predicted 1
+when its margin is positive.
+
+Trees are kept as plain nested dicts.  They are applied by a vectorized
+pandas UDF that walks flat NumPy copies of all trees over each Arrow batch
+(the model is small: at most rounds x 2^depth nodes), so long, deep models
+never become one huge generated expression.  The margin is materialized
+after every round to keep the plan short, and the training loss is
+recorded for every round.
+"""
+
+from __future__ import annotations
+
+import json
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderlens.session import materialize
+
+HESSIAN_FLOOR = 1e-6
+
+
+def _tree_to_dict(node, eta: float, lam: float) -> dict:
+    kind = node.getClass().getSimpleName()
+    if kind == "LeafNode":
+        stats = list(node.impurityStats().stats())
+        return {"value": eta * stats[1] / (stats[0] + lam)}
+    split = node.split()
+    return {
+        "feature": int(split.featureIndex()),
+        "threshold": float(split.threshold()),
+        "left": _tree_to_dict(node.leftChild(), eta, lam),
+        "right": _tree_to_dict(node.rightChild(), eta, lam),
+    }
+
+
+def tree_expression(tree: dict, features: Column) -> Column:
+    """The tree's value for each row as a nested CASE WHEN over ``features[i]``."""
+    if "value" in tree:
+        return F.lit(float(tree["value"]))
+    x = features.getItem(tree["feature"])
+    return F.when(x <= F.lit(tree["threshold"]), tree_expression(tree["left"], features)).otherwise(
+        tree_expression(tree["right"], features)
+    )
+
+
+def flatten_trees(trees: list[dict]) -> dict[str, np.ndarray]:
+    """All trees as flat node arrays; ``roots[t]`` is tree t's root, a leaf has feature -1."""
+    feature, threshold, left, right, value, roots = [], [], [], [], [], []
+
+    def add(node: dict) -> int:
+        i = len(feature)
+        feature.append(-1), threshold.append(0.0), left.append(-1), right.append(-1), value.append(0.0)
+        if "value" in node:
+            value[i] = float(node["value"])
+        else:
+            feature[i], threshold[i] = int(node["feature"]), float(node["threshold"])
+            left[i] = add(node["left"])
+            right[i] = add(node["right"])
+        return i
+
+    depth = 0
+
+    def height(node: dict) -> int:
+        return 0 if "value" in node else 1 + max(height(node["left"]), height(node["right"]))
+
+    for t in trees:
+        roots.append(add(t))
+        depth = max(depth, height(t))
+    return {
+        "feature": np.asarray(feature, dtype=np.int64),
+        "threshold": np.asarray(threshold, dtype=np.float64),
+        "left": np.asarray(left, dtype=np.int64),
+        "right": np.asarray(right, dtype=np.int64),
+        "value": np.asarray(value, dtype=np.float64),
+        "roots": np.asarray(roots, dtype=np.int64),
+        "depth": np.asarray([depth], dtype=np.int64),
+    }
+
+
+def trees_margin(trees: list[dict], features: Column) -> Column:
+    """Sum of the trees' values for each row, as a vectorized pandas UDF.
+
+    The traversal is defined inside this function so the UDF ships by value
+    with its flat tree arrays; workers need nothing but NumPy and pandas.
+    """
+    flat = flatten_trees(trees)
+    feature, threshold, left, right = flat["feature"], flat["threshold"], flat["left"], flat["right"]
+    value, roots, depth = flat["value"], flat["roots"], int(flat["depth"][0])
+
+    def walk(x):
+        n = x.shape[0]
+        rows = np.arange(n)
+        total = np.zeros(n)
+        for root in roots:
+            idx = np.full(n, root, dtype=np.int64)
+            for _ in range(depth):
+                f = feature[idx]
+                inner = f >= 0
+                if not inner.any():
+                    break
+                xv = x[rows, np.where(inner, f, 0)]
+                step = np.where(xv <= threshold[idx], left[idx], right[idx])
+                idx = np.where(inner, step, idx)
+            total += value[idx]
+        return total
+
+    @F.pandas_udf("double")
+    def margin(batch: pd.Series) -> pd.Series:
+        if len(batch) == 0:
+            return pd.Series([], dtype="float64")
+        return pd.Series(walk(np.vstack(batch.to_numpy())))
+
+    return margin(features)
+
+
+def _loss(objective: str, margin: Column, label: Column) -> Column:
+    if objective == "logistic":
+        # log(1 + exp(-s)) with s = margin for y = 1 and -margin for y = 0, computed stably.
+        s = F.when(label > 0.5, margin).otherwise(-margin)
+        return F.greatest(-s, F.lit(0.0)) + F.log1p(F.exp(-F.abs(s)))
+    y = F.when(label > 0.5, 1.0).otherwise(-1.0)
+    return F.greatest(F.lit(0.0), F.lit(1.0) - y * margin)
+
+
+class NewtonBoostingModel:
+    """A fitted second-order boosting model."""
+
+    def __init__(self, trees: list[dict], objective: str, params: dict, losses: list[float]):
+        self.trees = trees
+        self.objective = objective
+        self.params = params
+        self.losses = losses
+
+    def transform(self, df: DataFrame, features: str = "features", out: str = "margin") -> DataFrame:
+        """Add ``out`` (the margin) and ``prediction`` (1 when the margin is positive)."""
+        return df.withColumn(out, trees_margin(self.trees, F.col(features))).withColumn(
+            "prediction", (F.col(out) > 0).cast("int")
+        )
+
+    def to_json(self) -> str:
+        return json.dumps(
+            {"trees": self.trees, "objective": self.objective, "params": self.params, "losses": self.losses}
+        )
+
+    @classmethod
+    def from_json(cls, text: str) -> "NewtonBoostingModel":
+        d = json.loads(text)
+        return cls(d["trees"], d["objective"], d["params"], d["losses"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON text file under ``path`` (any Hadoop file system)."""
+        spark.createDataFrame([(self.to_json(),)], "model string").coalesce(1).write.mode("overwrite").text(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NewtonBoostingModel":
+        return cls.from_json(spark.read.text(path).first()[0])
+
+
+class NewtonBoosting:
+    """Estimator for ``NewtonBoostingModel``; features are an ARRAY<DOUBLE> column."""
+
+    def __init__(
+        self,
+        rounds: int = 100,
+        eta: float = 0.3,
+        max_depth: int = 6,
+        reg_lambda: float = 1.0,
+        objective: str = "logistic",
+        max_bins: int = 32,
+        features: str = "features",
+        label: str = "label",
+    ):
+        if objective not in ("logistic", "hinge"):
+            raise ValueError("objective must be 'logistic' or 'hinge'")
+        self.rounds, self.eta, self.max_depth = int(rounds), float(eta), int(max_depth)
+        self.reg_lambda, self.objective, self.max_bins = float(reg_lambda), objective, int(max_bins)
+        self.features, self.label = features, label
+
+    def params(self) -> dict:
+        return {
+            "rounds": self.rounds, "eta": self.eta, "max_depth": self.max_depth,
+            "reg_lambda": self.reg_lambda, "objective": self.objective,
+        }
+
+    def fit(self, df: DataFrame) -> NewtonBoostingModel:
+        """Boost ``rounds`` trees; ``losses[t]`` is the mean training loss after ``t`` trees."""
+        data = materialize(
+            df.select(F.col(self.features).alias("__x"), F.col(self.label).cast("double").alias("__y"))
+            .withColumn("__vec", array_to_vector("__x"))
+            .withColumn("__m", F.lit(0.0))
+        )
+        y = F.col("__y")
+        losses = [data.agg(F.avg(_loss(self.objective, F.col("__m"), y))).first()[0]]
+        trees: list[dict] = []
+        for _ in range(self.rounds):
+            m = F.col("__m")
+            if self.objective == "logistic":
+                p = sigmoid(m)
+                g, h = p - y, F.greatest(p * (F.lit(1.0) - p), F.lit(HESSIAN_FLOOR))
+                active = data
+            else:
+                ys = F.when(y > 0.5, 1.0).otherwise(-1.0)
+                g, h = -ys, F.lit(1.0)
+                active = data.where(ys * m < 1)
+            train = active.select("__vec", (-g / h).alias("__t"), h.alias("__h"))
+            tree_model = DecisionTreeRegressor(
+                featuresCol="__vec", labelCol="__t", weightCol="__h", maxDepth=self.max_depth,
+                maxBins=self.max_bins, minInstancesPerNode=1,
+            ).fit(train)
+            tree = _tree_to_dict(tree_model._java_obj.rootNode(), self.eta, self.reg_lambda)
+            trees.append(tree)
+            # Materialize the new margin every round: the next fit then reads a
+            # plain table instead of re-evaluating (and recompiling) a growing
+            # chain of tree expressions, and the lineage stays one step long.
+            data = materialize(data.withColumn("__m", m + trees_margin([tree], F.col("__x"))))
+            losses.append(float(data.agg(F.avg(_loss(self.objective, F.col("__m"), y))).first()[0]))
+        return NewtonBoostingModel(trees, self.objective, self.params(), losses)
+
+
+def sigmoid(c: Column) -> Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-c))
