@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 
 def _norm(v, digits: int):
@@ -54,3 +55,15 @@ def assert_same_rows(df, con, sql: str, digits: int = 6):
     assert len(a_sorted) == len(b_sorted), f"row counts differ: spark {len(a_sorted)} vs sql {len(b_sorted)}"
     for x, y in zip(a_sorted, b_sorted):
         assert x == y, f"first differing row:\n spark {x}\n sql   {y}"
+
+
+def duck_views(folder: str):
+    import duckdb
+
+    from orderlens.sources.schemas import TABLE_SCHEMAS
+
+    con = duckdb.connect()
+    for name in TABLE_SCHEMAS:
+        path = os.path.join(folder, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con

@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from compare import duck_views
 from orderlens.session import local_session
 
 
@@ -31,15 +32,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def duck_sf001(sf001):
     return duck_views(sf001)
-
-
-def duck_views(folder: str):
-    import duckdb
-
-    from orderlens.sources.schemas import TABLE_SCHEMAS
-
-    con = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        path = os.path.join(folder, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -11,8 +11,8 @@ import os
 
 import pytest
 
-from compare import assert_same_rows
-from conftest import data_root, duck_views
+from compare import assert_same_rows, duck_views
+from conftest import data_root
 
 PLAN_MODULES = ["reviews", "orders", "profiling", "histograms", "sales", "modeling", "ingest"]
 
