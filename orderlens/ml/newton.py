@@ -187,12 +187,14 @@ class NewtonBoosting:
         max_bins: int = 32,
         features: str = "features",
         label: str = "label",
+        record_losses: bool = True,
     ):
         if objective not in ("logistic", "hinge"):
             raise ValueError("objective must be 'logistic' or 'hinge'")
         self.rounds, self.eta, self.max_depth = int(rounds), float(eta), int(max_depth)
         self.reg_lambda, self.objective, self.max_bins = float(reg_lambda), objective, int(max_bins)
         self.features, self.label = features, label
+        self.record_losses = record_losses
 
     def params(self) -> dict:
         return {
@@ -201,14 +203,18 @@ class NewtonBoosting:
         }
 
     def fit(self, df: DataFrame) -> NewtonBoostingModel:
-        """Boost ``rounds`` trees; ``losses[t]`` is the mean training loss after ``t`` trees."""
+        """Boost ``rounds`` trees; ``losses[t]`` is the mean training loss after ``t`` trees.
+
+        With ``record_losses`` off (as in a search, where only held-out scores
+        matter) the per-round loss pass is skipped.
+        """
         data = materialize(
             df.select(F.col(self.features).alias("__x"), F.col(self.label).cast("double").alias("__y"))
             .withColumn("__vec", array_to_vector("__x"))
             .withColumn("__m", F.lit(0.0))
         )
         y = F.col("__y")
-        losses = [data.agg(F.avg(_loss(self.objective, F.col("__m"), y))).first()[0]]
+        losses = [data.agg(F.avg(_loss(self.objective, F.col("__m"), y))).first()[0]] if self.record_losses else []
         trees: list[dict] = []
         for _ in range(self.rounds):
             m = F.col("__m")
@@ -231,7 +237,8 @@ class NewtonBoosting:
             # plain table instead of re-evaluating (and recompiling) a growing
             # chain of tree expressions, and the lineage stays one step long.
             data = materialize(data.withColumn("__m", m + trees_margin([tree], F.col("__x"))))
-            losses.append(float(data.agg(F.avg(_loss(self.objective, F.col("__m"), y))).first()[0]))
+            if self.record_losses:
+                losses.append(float(data.agg(F.avg(_loss(self.objective, F.col("__m"), y))).first()[0]))
         return NewtonBoostingModel(trees, self.objective, self.params(), losses)
 
 
