@@ -16,9 +16,9 @@ when its margin is positive.
 Trees are kept as plain nested dicts.  They are applied by a vectorized
 pandas UDF that walks flat NumPy copies of all trees over each Arrow batch
 (the model is small: at most rounds x 2^depth nodes), so long, deep models
-never become one huge generated expression.  The margin is materialized
-after every round to keep the plan short, and the training loss is
-recorded for every round.
+never become one huge generated expression.  The margin is cached after
+every round and checkpointed every ten rounds (as MLlib's boosting does) to
+keep the plan short, and the training loss is recorded for every round.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ import json
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,7 @@ from pyspark.sql import functions as F
 from orderlens.session import materialize
 
 HESSIAN_FLOOR = 1e-6
+CHECKPOINT_EVERY = 10
 
 
 def _tree_to_dict(node, eta: float, lam: float) -> dict:
@@ -233,10 +235,18 @@ class NewtonBoosting:
             ).fit(train)
             tree = _tree_to_dict(tree_model._java_obj.rootNode(), self.eta, self.reg_lambda)
             trees.append(tree)
-            # Materialize the new margin every round: the next fit then reads a
-            # plain table instead of re-evaluating (and recompiling) a growing
-            # chain of tree expressions, and the lineage stays one step long.
-            data = materialize(data.withColumn("__m", m + trees_margin([tree], F.col("__x"))))
+            # The new margin is cached for the next round and written to the
+            # shared checkpoint folder every CHECKPOINT_EVERY rounds, so the
+            # plan never re-evaluates a growing chain of trees and a lost
+            # executor recomputes at most that many rounds of its own rows.
+            previous = data
+            data = data.withColumn("__m", m + trees_margin([tree], F.col("__x")))
+            if len(trees) % CHECKPOINT_EVERY == 0:
+                data = materialize(data)
+            else:
+                data = data.persist(StorageLevel.MEMORY_AND_DISK)
+                data.count()
+            previous.unpersist()
             if self.record_losses:
                 losses.append(float(data.agg(F.avg(_loss(self.objective, F.col("__m"), y))).first()[0]))
         return NewtonBoostingModel(trees, self.objective, self.params(), losses)

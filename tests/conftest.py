@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
 from compare import duck_views
-from orderlens.session import local_session
+from orderlens.session import checkpoint_root, local_session
 
 
 def data_root() -> str:
@@ -18,8 +17,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=8, app="orderlens-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="orderlens-test-"))
+    checkpoint_root(session)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
