@@ -59,6 +59,12 @@ def materialize(df):
     ranges of the model table): each pass then scans the written copy instead
     of recomputing the joins, and the lineage is cut, so a lost executor only
     costs the re-read of its own blocks.
+
+    The copy is a Parquet table rather than an RDD checkpoint: an eager
+    checkpoint of an uncached plan computes it twice (once for the action,
+    once for the checkpoint write), while the table is written in one pass
+    and later reads prune columns and push filters into its scan.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = job_folder(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
