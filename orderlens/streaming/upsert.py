@@ -93,8 +93,13 @@ def merge_into(
         combined = combined.unionByName(tombstones.select(*combined.columns))
     if latest is not None:
         combined = keep_latest(combined, keys, latest, tie_break, nulls_latest=nulls_latest)
+    # Each bucket is spread over several write tasks by a second hash of the
+    # key (independent of the bucket hash), so a large bucket is never written
+    # by one task; the table then holds about ``spread`` files per bucket.
+    spread = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets)
+    slot = F.pmod(F.xxhash64(F.lit("file"), *[F.col(k) for k in keys]), F.lit(spread))
     # Cut the lineage to the stored buckets before they are overwritten.
-    result = materialize(combined.repartition(BUCKET))
+    result = materialize(combined.repartition(BUCKET, slot))
     (
         result.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
