@@ -67,3 +67,14 @@ def with_running_total(
         .withColumn(name, F.col("__base") + F.coalesce(F.sum("__value").over(within), F.lit(0)))
         .drop("__slice", "__value", "__base")
     )
+
+
+def set_aside(docs: DataFrame, *needed: str) -> DataFrame:
+    """``docs`` with only the ``needed`` columns in the open and the others in a struct, so that no name clashes."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in needed]
+    return docs.select(*needed, F.struct(*others, F.lit(0).alias("__")).alias("__rest"))
+
+
+def bring_back(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The original ``columns`` of a table that went through :func:`set_aside`."""
+    return df.select(*[F.col(c) if c in df.columns else F.col(f"__rest.`{c}`").alias(c) for c in columns])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import count_words, read_corpus, with_running_total
+from orderlens.llm.common import bring_back, count_words, read_corpus, set_aside, with_running_total
 from orderlens.session import materialize
 
 
@@ -68,12 +68,12 @@ def plan_mix(docs: DataFrame, schedule: DataFrame, max_passes: int = 3, seed: in
         sizes.join(weights, "__source", "left").fillna(0.0, ["start_weight", "end_weight"]), max_passes
     )
     placed = with_running_total(keyed, "__source", ["__order", "doc_id", "size"], F.col("size"), "__start")
-    first_word = lambda n: F.col("__start") + n * F.col("source_size")
+    first_word = lambda n: F.col("__start") + n * F.col("source_size")
     passes = F.filter(
         F.sequence(F.lit(0), F.lit(max_passes - 1)),
         lambda n: (F.col("size") > 0) & (first_word(n) + F.col("size") / 2 < F.col("target")),
     )
-    due = lambda n: due_time(first_word(n) / F.col("target"), F.col("start_weight"), F.col("end_weight"))
+    due = lambda n: due_time(first_word(n) / F.col("target"), F.col("start_weight"), F.col("end_weight"))
     return (
         placed.join(targets, "__source")
         .withColumn("positions", F.transform(passes, due))
@@ -118,5 +118,5 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_corpus(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents in training order, repeated as often as the mix takes them."""
-    sized = docs.withColumn("size", count_words(F.col("text")))
-    return mix(sized, cyclic_schedule(docs)).select(*docs.columns)
+    sized = materialize(set_aside(docs, "doc_id", "source", "text").withColumn("size", count_words(F.col("text"))))
+    return bring_back(mix(sized, cyclic_schedule(sized)), docs.columns)
