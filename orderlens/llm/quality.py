@@ -1,10 +1,10 @@
 """Quality rules: reject documents that do not read like trusted text.
 
-A document is scored by how much likelier its hashed word n-grams are under
-the trusted documents than under the whole corpus: the log-likelihood ratio of
-two multinomials over hash buckets, divided by the number of n-grams.  Every
-document is held against the same fixed threshold.  Simple counts over words
-and lines catch what is too short or repeats itself.
+A document is scored by how much likelier its hashed pairs of word endings are
+under the trusted documents than under the whole corpus: the log-likelihood
+ratio of two multinomials over hash buckets, divided by the number of pairs.  Every document
+is held against the same fixed threshold.  Simple counts over words and lines
+catch what is too short or repeats itself.
 """
 
 from __future__ import annotations
@@ -12,110 +12,124 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import BLANKS, let, read_corpus, split_words
+from orderlens.llm.common import BLANKS, bring_back, let, read_corpus, set_aside, split_words
+from orderlens.session import materialize
 
 #: Hash buckets of the two multinomials.
 BUCKETS = 16_384
 #: A document is kept if its mean log-likelihood ratio is at least this.
-THRESHOLD = -0.25
+THRESHOLD = -0.2
 #: Most trusted documents that the target multinomial is fitted on.
 TRUSTED_LIMIT = 10_000
-_TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
 
 
-def repeated_words(words: Column, width: int = 8) -> Column:
-    """How many words stand in windows of ``width`` words that occur twice or more."""
+def paired(hashes: Column, step: int) -> Column:
+    """Each hash combined with the one ``step`` places on (alone where the text ends)."""
+    return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + step)))
 
-    def covered(windows: Column) -> Column:
-        ranked = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        twice = let(
-            ranked,
-            lambda r: F.filter(
-                r, lambda x, i: F.coalesce(x.h == F.get(r, i - 1).h, F.lit(False)) | F.coalesce(x.h == F.get(r, i + 1).h, F.lit(False))
-            ),
-        )
-        starts = F.sort_array(F.transform(twice, lambda x: x.i))
-        steps = let(starts, lambda s: F.transform(s, lambda p, i: F.least(p - F.coalesce(F.get(s, i - 1), F.lit(-width)), F.lit(width))))
-        return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    def windows(hashes: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(hashes) - (width - 1)), lambda i: F.xxhash64(F.slice(hashes, i, width)))
+def ending_pairs(words: Column, buckets: int) -> Column:
+    """Buckets of the last three characters of each word together with those of the next."""
+    end = lambda word: F.right(word, F.lit(3))
+    return F.transform(words, lambda w, i: F.pmod(F.xxhash64(end(w), end(F.get(words, i + 1))), F.lit(buckets)).cast("int"))
 
-    hashed = F.transform(words, lambda w: F.xxhash64(w))
-    found = let(hashed, lambda h: let(windows(h), lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), covered(w)).otherwise(0)))
-    return F.when(F.size(words) > width, found).otherwise(0).cast("long")
 
+def covered_words(windows: Column, width: int) -> Column:
+    """Number of places covered by windows of ``width`` whose hash occurs twice or more."""
 
-def base_counts(docs: DataFrame) -> DataFrame:
-    """Add word, symbol and repetition counts and ``base_failed``.
+    def repeated(ranked: Column) -> Column:
+        same = lambda x, i: F.coalesce(x.h == F.get(ranked, i).h, F.lit(False))
+        return F.filter(ranked, lambda x, i: same(x, i - 1) | same(x, i + 1))
 
-    Null text has no words.  Words are separated by ASCII white space.
+    def steps(starts: Column) -> Column:
+        return F.transform(starts, lambda p, i: F.least(p - F.coalesce(F.get(starts, i - 1), F.lit(-width)), F.lit(width)))
+
+    ranked = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    starts = F.sort_array(F.transform(let(ranked, repeated), lambda x: x.i))
+    return F.aggregate(let(starts, steps), F.lit(0), lambda total, step: total + step)
+
+
+def repeated_words(hashes: Column) -> Column:
+    """How many words stand in 8-word windows that occur twice or more, from the hashes of the words.
+
+    Windows cut short by the end of the text are hashed from fewer parts and match nothing.
+    """
+
+    def count(windows: Column) -> Column:
+        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered_words(windows, 8)).otherwise(0)
+
+    pairs = let(hashes, lambda h: paired(h, 1))
+    quads = let(pairs, lambda h: paired(h, 2))
+    return let(let(quads, lambda h: paired(h, 4)), count)
+
+
+def profile_text(docs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Add word, symbol and repetition counts, ``base_failed`` and ``grams`` (buckets of the ending pairs).
+
+    Null text has no words.  Words are separated by ASCII white space.  The
+    last word pairs with the end of the text, so there are as many pairs as words.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
-    counted = (
+    return (
         docs.withColumn("__words", split_words(F.col("text")))
         .withColumn("n_words", F.size("__words").cast("long"))
-        .withColumn("word_chars", F.length(F.translate(text, BLANKS, "")).cast("long"))
-        .withColumn("n_symbols", (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long"))
+        .withColumn("word_chars", F.length(F.array_join("__words", "")).cast("long"))
+        .withColumn("n_symbols", (F.size(F.split(text, "[#*$%&|<>]")) - 1).cast("long"))
         .withColumn("n_dup_lines", let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"))
-        .withColumn("n_repeat_words", repeated_words(F.col("__words")))
+        .withColumn("n_repeat_words", repeated_words(F.transform("__words", lambda w: F.xxhash64(w))).cast("long"))
+        .withColumn("grams", let(F.col("__words"), lambda words: ending_pairs(words, buckets)))
         .drop("__words")
     )
-    return counted.withColumn(
-        "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    )
-
-
-def hashed_ngrams(text: Column, buckets: int = BUCKETS) -> Column:
-    """Buckets of all single tokens and token pairs; runs of punctuation are tokens."""
-    hashes = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), F.lit(0)), lambda t: F.xxhash64(t))
-    bucket = lambda h: F.pmod(h, F.lit(buckets)).cast("int")
-    pairs = lambda hs: F.transform(hs, lambda h, i: bucket(F.xxhash64(h, F.get(hs, i + 1))))
-    return let(hashes, lambda hs: F.concat(F.transform(hs, bucket), F.slice(pairs(hs), 1, F.greatest(F.size(hs) - 1, F.lit(0)))))
 
 
-def likelihood_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+def likelihood_ratios(profiled: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """One row, ``ratios``: each bucket's log-likelihood ratio of trusted to corpus text.
 
     The corpus counts cover every document.  ``trusted`` holds ``doc_id``s; of
     these the first ``TRUSTED_LIMIT`` by hash are used, which bounds the
     broadcast.  Half a count is added to each bucket.  Without any trusted
-    n-gram all ratios are 0.
+    pair all ratios are 0.
     """
     ids = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
     ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_LIMIT).withColumn("__trusted", F.lit(1))
     seen = (
-        docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left")
-        .select("__trusted", F.explode(hashed_ngrams(F.col("text"), buckets)).alias("bucket"))
+        profiled.select("doc_id", "grams")
+        .join(F.broadcast(ids), "doc_id", "left")
+        .select("__trusted", F.explode("grams").alias("bucket"))
         .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("corpus"), F.count("__trusted").alias("target"))
     )
-    every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket")).join(seen, "bucket", "left").fillna(0)
-    row = every.agg(
+    every = profiled.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
+    row = every.join(seen, "bucket", "left").fillna(0).agg(
         F.sort_array(F.collect_list(F.struct("bucket", "corpus", "target"))).alias("counts"),
         F.sum("corpus").alias("n_corpus"),
         F.sum("target").alias("n_target"),
     )
-    total = lambda n: F.col(n) + F.lit(buckets / 2)
-    ratio = lambda c: F.log((c.target + 0.5) / total("n_target")) - F.log((c.corpus + 0.5) / total("n_corpus"))
+
+    def share(count: Column, total: str) -> Column:
+        return (count + 0.5) / (F.col(total) + F.lit(buckets / 2))
+
+    ratio = lambda c: F.log(share(c.target, "n_target") / share(c.corpus, "n_corpus"))
     return row.select(F.transform("counts", lambda c: F.when(F.col("n_target") > 0, ratio(c)).otherwise(0.0)).alias("ratios"))
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Add the base counts, ``score`` (mean log-likelihood ratio, 0 without n-grams) and ``kept``."""
+def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, keep_text: bool = True) -> DataFrame:
+    """Add the base counts, ``score`` (mean log-likelihood ratio, 0 without words) and ``kept``.
+
+    The profile of the texts is written once and read for the corpus counts and for the scores.
+    """
+    profiled = materialize(profile_text(docs) if keep_text else profile_text(docs).drop("text"))
     mean = let(
-        hashed_ngrams(F.col("text")),
-        lambda grams: let(
-            F.col("__ratios"), lambda r: F.aggregate(grams, F.lit(0.0), lambda total, g: total + F.get(r, g)) / F.greatest(F.size(grams), F.lit(1))
-        ),
+        F.col("__ratios"),
+        lambda r: F.aggregate("grams", F.lit(0.0), lambda total, g: total + F.get(r, g)) / F.greatest(F.size("grams"), F.lit(1)),
     )
     return (
-        base_counts(docs)
-        .withColumn("__ratios", likelihood_ratios(docs, trusted).scalar())
+        profiled.withColumn("__ratios", likelihood_ratios(profiled, trusted).scalar())
         .withColumn("score", mean)
+        .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
-        .drop("__ratios")
+        .drop("__ratios", "grams")
     )
 
 
@@ -126,9 +140,10 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality verdict on every document, with the counts behind it."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-    return judge_quality(docs, trusted_ids(spark, data_dir)).drop("text")
+    return judge_quality(docs, trusted_ids(spark, data_dir), keep_text=False)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that pass the quality rules, unchanged."""
-    return judge_quality(docs, trusted_ids(spark, data_dir)).where("kept").select(*docs.columns)
+    judged = judge_quality(set_aside(docs, "doc_id", "text"), trusted_ids(spark, data_dir))
+    return bring_back(judged.where("kept"), docs.columns)
