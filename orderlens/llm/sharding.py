@@ -9,6 +9,9 @@ permuted again.
 
 from __future__ import annotations
 
+import json
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +19,25 @@ from pyspark.sql import functions as F
 from orderlens.llm.common import read_corpus, with_running_total
 from orderlens.session import materialize
 
+#: Partitions that are permuted and dealt out, each by its own row of the matrix.
+PARTITIONS = 1024
+
+
+def draw_hypergeometric(good: int, bad: int, drawn: int, chance: float) -> int:
+    """How many of ``drawn`` balls are good, at quantile ``chance``; for counts of any size.
+
+    Only the outcomes within twelve standard deviations of the mean are weighed.
+    """
+    share = good / max(good + bad, 1)
+    reach = 12 * math.sqrt(drawn * share * (1 - share)) + 12
+    low = max(0, drawn - bad, math.floor(drawn * share - reach))
+    high = min(drawn, good, math.ceil(drawn * share + reach))
+    k = np.arange(low, high, dtype=float)
+    steps = np.log((good - k) * (drawn - k)) - np.log((k + 1) * (bad - drawn + k + 1))
+    logs = np.concatenate([[0.0], np.cumsum(steps)])
+    total = np.cumsum(np.exp(logs - logs.max()))
+    return low + int(np.searchsorted(total, chance * total[-1]))
+
 
 def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:
     """Random row counts from each partition (row) to each shard (column).
@@ -24,36 +46,33 @@ def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:
     """
     total = sum(rows)
     room = np.array([total // shards + (s < total % shards) for s in range(shards)], dtype=np.int64)
-    draw = np.random.default_rng(seed)
+    chances = np.random.default_rng(seed).random((len(rows), shards))
     matrix = np.zeros((len(rows), shards), dtype=np.int64)
-    for i, n in enumerate(rows):
-        left, needed = int(room.sum()), n
+    for i, needed in enumerate(rows):
+        left = int(room.sum())
         for s in range(shards):
             left -= int(room[s])
-            matrix[i, s] = draw.hypergeometric(room[s], left, needed) if needed and left else min(needed, room[s])
+            matrix[i, s] = draw_hypergeometric(int(room[s]), left, needed, chances[i, s])
             needed -= int(matrix[i, s])
         room -= matrix[i]
     return matrix
 
 
-def shard_rows(df: DataFrame, key: list[str], shards: int, rows_per_partition: int = 20_000, seed: int = 42) -> DataFrame:
+def shard_rows(df: DataFrame, key: list[str], shards: int, seed: int = 42) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot``, the row's place in its shard (from 0, no gaps).
 
     ``key`` names columns that tell rows apart; rows that agree in all of them
     are interchangeable.  The driver sees one count per partition only.
     """
-    spark = df.sparkSession
-    n = df.count()
-    partitions = max(1, -(-n // rows_per_partition))
-    dealt = df.withColumn("__part", F.pmod(F.xxhash64(*key, F.lit(seed)), F.lit(partitions)).cast("int"))
-    counts = sorted(tuple(r) for r in dealt.groupBy("__part").count().collect())
-    matrix = communication_matrix([c for _, c in counts], shards, seed).cumsum(axis=1)
-    ends = spark.createDataFrame(
-        [(part, row.tolist()) for (part, _), row in zip(counts, matrix, strict=True)], "__part int, __ends array<long>"
-    )
-    local = Window.partitionBy("__part").orderBy(F.xxhash64(*key, F.lit(seed + 1)), *key)
+    rows = F.xxhash64(*key, F.lit(seed))
+    dealt = df.withColumn("__order", F.xxhash64(*key, F.lit(seed + 1))).withColumn("__part", F.pmod(rows, F.lit(PARTITIONS)).cast("int"))
+    found = dict(dealt.groupBy("__part").count().collect())
+    ends = communication_matrix([found.get(p, 0) for p in range(PARTITIONS)], shards, seed).cumsum(axis=1)
+    ends = F.from_json(F.lit(json.dumps(ends.tolist())), "array<array<bigint>>")
+    limits = df.sparkSession.range(1).select(F.posexplode(ends).alias("__part", "__ends"))
+    local = Window.partitionBy("__part").orderBy("__order", *key)
     sent = (
-        dealt.join(ends, "__part")
+        dealt.join(F.broadcast(limits), "__part")
         .withColumn("__turn", F.row_number().over(local))
         .withColumn("shard", F.size(F.filter("__ends", lambda end: end < F.col("__turn"))))
         .withColumn("__order", F.xxhash64(*key, F.lit(seed + 2)))
