@@ -28,39 +28,51 @@ SPAN = 50
 GRAM = 24
 BATCH = 4 << 20
 RANGE = 16 << 20
+#: Bytes that are hashed at once.
+BLOCK = 1 << 16
 #: Bytes that make one letter of the difference cover; three names of three letters reach beyond SPAN.
 LETTER = 6
 _LAST = np.iinfo(np.int64).max
 
 
-def anchored_runs(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchor hash, first start and number of starts of each run of strings that share an anchor.
-
-    ``text`` holds all texts of a batch and ``ends`` where each ends.  Strings do not cross ends.
-    """
-    n = len(text) - SPAN + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int)
+def least_hashes(text: np.ndarray) -> np.ndarray:
+    """For each start of a ``SPAN``-byte string the least hash of its ``GRAM``-byte stretches."""
     hashes = {1: np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)[text]}
     factor = np.uint64(0x9E3779B97F4A7C15)
     for size in (1, 2, 4, 8):
         h = hashes[size]
-        hashes[2 * size] = (h[:-size] * factor) ^ (h[size:] >> np.uint64(29)) ^ h[size:]
+        hashes[2 * size] = h[:-size] * factor + (h[size:] ^ h[size:] >> np.uint64(29))
     grams = hashes[16][: len(text) - GRAM + 1] * factor + hashes[8][16:]
     grams ^= grams >> np.uint64(32)
     grams *= factor
-    least = grams
     for step in (1, 2, 4, 8, SPAN - GRAM + 1 - 16):
-        least = np.minimum(least[:-step], least[step:])
-    starts = np.arange(n)
-    inside = np.searchsorted(ends, starts, "right") == np.searchsorted(ends, starts + SPAN - 1, "right")
+        grams = np.minimum(grams[:-step], grams[step:])
+    return grams
+
+
+def anchored_runs(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchor hash, first start and number of starts of each run of strings that share an anchor.
+
+    ``text`` holds all texts of a batch and ``ends`` where each ends.  Strings
+    do not cross ends.  The hashes are computed in blocks that fit a cache.
+    """
+    n = len(text) - SPAN + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int)
+    least = np.concatenate([least_hashes(text[i : i + BLOCK + SPAN - 1]) for i in range(0, n, BLOCK)])
+    inside = np.ones(len(text), dtype=bool)
+    lengths = np.minimum(np.diff(ends, prepend=0), SPAN - 1)
+    inside[spread(ends - lengths, lengths)] = False
+    inside = inside[:n]
     new = np.ones(n, dtype=bool)
-    new[1:] = (least[1:] != least[:-1]) | ~inside[:-1]
-    first = np.flatnonzero(new & inside)
-    sizes = np.diff(np.append(np.flatnonzero(new | ~inside), n))[np.isin(np.flatnonzero(new | ~inside), first)]
+    new[1:] = (least[1:] != least[:-1]) | (inside[1:] != inside[:-1])
+    new[ends[ends < n]] = True
+    first = np.flatnonzero(new)
+    sizes = np.diff(first, append=n)
+    first, sizes = first[inside[first]], sizes[inside[first]]
     pieces = -(-sizes // 64)
     of = np.repeat(np.arange(len(first)), pieces)
-    nth = np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    nth = spread(np.zeros_like(pieces), pieces)
     return least[first[of]], first[of] + 64 * nth, np.minimum(64, sizes[of] - 64 * nth)
 
 
@@ -127,6 +139,29 @@ def first_owners(text: np.ndarray, starts: np.ndarray, owners: np.ndarray) -> np
     return out
 
 
+def first_documents(texts: list[bytes], of: np.ndarray, anchors: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The least owner of every ``SPAN``-byte string in the distinct ``texts``, text by text.
+
+    Run i has text ``of[i]``, an anchor and an owner.  Strings of different
+    anchors differ, so a text alone with its anchor needs no sorting.
+    """
+    least = np.full(len(texts), _LAST)
+    np.minimum.at(least, of, owners)
+    anchor = np.empty(len(texts), np.uint64)
+    anchor[of] = anchors
+    counts = np.array([len(t) for t in texts]) - SPAN + 1
+    first = np.repeat(least, counts)
+    _, which, together = np.unique(anchor, return_inverse=True, return_counts=True)
+    mixed = np.flatnonzero(together[which] > 1)
+    if len(mixed):
+        text = np.frombuffer(b"".join(texts[i] for i in mixed), np.uint8)
+        lengths = counts[mixed] + SPAN - 1
+        starts = spread(np.cumsum(lengths) - lengths, counts[mixed])
+        found = first_owners(text, starts, np.repeat(least[mixed], counts[mixed]))
+        first[spread((np.cumsum(counts) - counts)[mixed], counts[mixed])] = found
+    return first
+
+
 class Batch:
     """The texts of one row of the packed table, with their runs in the order of their anchors."""
 
@@ -177,7 +212,7 @@ def pack_texts(docs: DataFrame) -> DataFrame:
 
 def ask_ranges(batches: DataFrame, ranges: int, ask: Callable, answer: Callable) -> DataFrame:
     """Send a part of every batch to each range of anchor hashes and collect the answers by batch."""
-    asked = batches.mapInPandas(lambda parts: (ask(row) for part in parts for row in part.itertuples()), "range int, batch long, payload binary, sizes binary, owners binary")
+    asked = batches.mapInPandas(lambda parts: (ask(row) for part in parts for row in part.itertuples()), "range int, batch long, anchors binary, owners binary, sizes binary, texts binary")
     answered = asked.repartition(ranges, "range").groupBy("range").applyInPandas(answer, "range int, batch long, reply binary")
     return answered.groupBy("batch").agg(F.collect_list(F.struct("range", "reply")).alias("replies"))
 
@@ -191,23 +226,23 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     packed = materialize(pack_texts(docs))
     total = packed.agg(F.sum(F.octet_length("texts"))).first()[0] or 0
     ranges = max(1, total // RANGE)
-    columns = ["range", "batch", "payload", "sizes", "owners"]
+    columns = ["range", "batch", "anchors", "owners", "sizes", "texts"]
 
     def ask_anchors(row: tuple) -> pd.DataFrame:
         batch = Batch(row)
         cuts = batch.cuts(ranges)
-        parts = [(r, row.batch, batch.anchors[a:b].tobytes(), b"", batch.owners[a:b].tobytes()) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        parts = [(r, row.batch, batch.anchors[a:b].tobytes(), batch.owners[a:b].tobytes(), b"", b"") for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
         return pd.DataFrame(parts, columns=columns)
 
     def find_shared(rows: pd.DataFrame) -> pd.DataFrame:
-        anchors = np.frombuffer(b"".join(rows["payload"]), np.uint64)
+        anchors = np.frombuffer(b"".join(rows["anchors"]), np.uint64)
         owners = np.frombuffer(b"".join(rows["owners"]), np.int64)
         order = np.argsort(anchors, kind="stable")
         first = np.flatnonzero(np.append(True, np.diff(anchors[order]) != 0))
         several = np.minimum.reduceat(owners[order], first) != np.maximum.reduceat(owners[order], first)
         shared = np.empty(len(order), bool)
         shared[order] = np.repeat(several, np.diff(np.append(first, len(order))))
-        return answers(rows, shared, [len(p) // 8 for p in rows["payload"]])
+        return answers(rows, shared, [len(p) // 8 for p in rows["anchors"]])
 
     def answers(rows: pd.DataFrame, flags: np.ndarray, sizes: list[int]) -> pd.DataFrame:
         parts = np.split(flags, np.cumsum(sizes)[:-1])
@@ -222,24 +257,19 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
             if len(chosen):
                 sizes = batch.sizes[chosen]
                 text = batch.text[spread(batch.starts[chosen], sizes + SPAN - 1)]
-                parts.append((r, row.batch, text.tobytes(), sizes.astype(np.uint8).tobytes(), batch.owners[chosen].tobytes()))
+                anchors, owners = batch.anchors[chosen], batch.owners[chosen]
+                parts.append((r, row.batch, anchors.tobytes(), owners.tobytes(), sizes.astype(np.uint8).tobytes(), text.tobytes()))
         return pd.DataFrame(parts, columns=columns)
 
     def find_repeats(rows: pd.DataFrame) -> pd.DataFrame:
-        text = np.frombuffer(b"".join(rows["payload"]), np.uint8)
+        anchors, owners = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("anchors", np.uint64), ("owners", np.int64)))
         sizes = np.frombuffer(b"".join(rows["sizes"]), np.uint8).astype(np.int64)
-        owners = np.frombuffer(b"".join(rows["owners"]), np.int64)
-        lengths = sizes + SPAN - 1
-        begins = np.cumsum(lengths) - lengths
-        raw = text.tobytes()
+        raw, lengths = b"".join(rows["texts"]), sizes + SPAN - 1
         distinct: dict[bytes, int] = {}
-        of = np.array([distinct.setdefault(raw[a : a + n], len(distinct)) for a, n in zip(begins.tolist(), lengths.tolist())])
-        least = np.full(len(distinct), _LAST)
-        np.minimum.at(least, of, owners)
-        text = np.frombuffer(b"".join(distinct), np.uint8)
-        each = np.array([len(s) for s in distinct])
-        counts, begins = each - SPAN + 1, np.cumsum(each) - each
-        first = first_owners(text, spread(begins, counts), np.repeat(least, counts))
+        spans = zip((np.cumsum(lengths) - lengths).tolist(), np.cumsum(lengths).tolist())
+        of = np.array([distinct.setdefault(raw[a:b], len(distinct)) for a, b in spans])
+        first = first_documents(list(distinct), of, anchors, owners)
+        counts = np.array([len(s) for s in distinct]) - SPAN + 1
         repeated = first[spread((np.cumsum(counts) - counts)[of], sizes)] < np.repeat(owners, sizes)
         return answers(rows, repeated, [int(np.frombuffer(s, np.uint8).sum(dtype=np.int64)) for s in rows["sizes"]])
 
