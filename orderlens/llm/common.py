@@ -77,4 +77,5 @@ def set_aside(docs: DataFrame, *needed: str) -> DataFrame:
 
 def bring_back(df: DataFrame, columns: list[str]) -> DataFrame:
     """The original ``columns`` of a table that went through :func:`set_aside`."""
-    return df.select(*[F.col(c) if c in df.columns else F.col(f"__rest.`{c}`").alias(c) for c in columns])
+    aside = df.schema["__rest"].dataType.names
+    return df.select(*[F.col(f"__rest.`{c}`").alias(c) if c in aside else F.col(c) for c in columns])

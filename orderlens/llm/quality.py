@@ -17,6 +17,8 @@ from orderlens.session import materialize
 
 #: Hash buckets of the two multinomials.
 BUCKETS = 16_384
+#: Pairs that smooth the counts of a bucket.
+PRIOR = 4
 #: A document is kept if its mean log-likelihood ratio is at least this.
 THRESHOLD = -0.2
 #: Most trusted documents that the target multinomial is fitted on.
@@ -88,8 +90,8 @@ def likelihood_ratios(profiled: DataFrame, trusted: DataFrame, buckets: int = BU
 
     The corpus counts cover every document.  ``trusted`` holds ``doc_id``s; of
     these the first ``TRUSTED_LIMIT`` by hash are used, which bounds the
-    broadcast.  Half a count is added to each bucket.  Without any trusted
-    pair all ratios are 0.
+    broadcast.  Each bucket is smoothed by ``PRIOR`` pairs that are trusted as
+    often as any other, so rare pairs count little.  Without any trusted pair all ratios are 0.
     """
     ids = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
     ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_LIMIT).withColumn("__trusted", F.lit(1))
@@ -107,10 +109,8 @@ def likelihood_ratios(profiled: DataFrame, trusted: DataFrame, buckets: int = BU
         F.sum("target").alias("n_target"),
     )
 
-    def share(count: Column, total: str) -> Column:
-        return (count + 0.5) / (F.col(total) + F.lit(buckets / 2))
-
-    ratio = lambda c: F.log(share(c.target, "n_target") / share(c.corpus, "n_corpus"))
+    part = F.col("n_target") / F.col("n_corpus")
+    ratio = lambda c: F.log((c.target + PRIOR * part) / ((c.corpus + PRIOR) * part))
     return row.select(F.transform("counts", lambda c: F.when(F.col("n_target") > 0, ratio(c)).otherwise(0.0)).alias("ratios"))
 
 
