@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from orderlens.functions.columns import nan_to_null
 from orderlens.operators.skew import lookup_join
 
-MAX_LEVELS = 1000
-
 
 def indicator_map(
     df: DataFrame,
@@ -25,31 +23,23 @@ def indicator_map(
     out: str = "indicators",
     fit: DataFrame | None = None,
     drop_first: bool = True,
-    max_levels: int = MAX_LEVELS,
 ) -> DataFrame:
     """Add ``out``: MAP<STRING,INT> of ``<prefix>_<level>`` to 0/1 indicators.
 
     ``columns`` maps a prefix to a column.  Levels are the distinct non-null
     values of the column in ``fit`` (exact text), sorted; the smallest is
     left out when ``drop_first``.  Every row carries every key; a NULL or an
-    unseen value gives zeros.  More than ``max_levels`` levels in a column
-    fail the job rather than build an unbounded map.
+    unseen value gives zeros.
     """
     fit = df if fit is None else fit
     prefixes = list(columns)
     level_cols = []
     for i, prefix in enumerate(prefixes):
         lv = F.array_sort(F.collect_set(F.col(columns[prefix]).cast("string")))
-        lv = F.when(
-            F.size(lv) > max_levels,
-            F.raise_error(F.lit(f"column {columns[prefix]} has more than {max_levels} levels")),
-        ).otherwise(lv)
+        if drop_first:
+            lv = F.slice(lv, F.lit(2), F.greatest(F.size(lv), F.lit(1)))
         level_cols.append(lv.alias(f"__lv{i}"))
     levels = fit.agg(*level_cols)
-    if drop_first:
-        levels = levels.select(
-            *[F.slice(F.col(f"__lv{i}"), 2, max_levels).alias(f"__lv{i}") for i in range(len(prefixes))]
-        )
     joined = df.crossJoin(F.broadcast(levels))
     keys, vals = [], []
     for i, prefix in enumerate(prefixes):

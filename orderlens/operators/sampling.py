@@ -21,8 +21,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_CLASSES = 1000
-
 
 def row_hash(key: str, seed: int, salt: str = "") -> Column:
     """Hex md5 of ``seed[:salt]:key``; stable across engines and partitionings."""
@@ -41,14 +39,6 @@ def _prefix_digits(n: int, rows_per_bucket: int = 10_000) -> int:
     return max(1, min(8, math.ceil(math.log(n / rows_per_bucket, 16))))
 
 
-def class_sizes(df: DataFrame, label: str) -> dict:
-    """Rows per class; the number of classes is bounded."""
-    rows = df.groupBy(label).count().limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
-    return {r[0]: r[1] for r in rows}
-
-
 def rank_within_class(df: DataFrame, label: str, key: str, seed: int, salt: str, total_rows: int) -> DataFrame:
     """Add ``__rank`` (1-based): position of the row in its class by ``(hash, key)``."""
     digits = _prefix_digits(total_rows)
@@ -65,17 +55,18 @@ def rank_within_class(df: DataFrame, label: str, key: str, seed: int, salt: str,
     )
 
 
-def stratified_quotas(sizes: dict, share: float) -> dict:
-    """Test rows per class: floors, then largest remainders until ``ceil(share * n)``."""
-    frac = Fraction(share).limit_denominator(1_000_000)
-    n = sum(sizes.values())
-    target = math.ceil(frac * n)
-    quotas = {c: math.floor(frac * m) for c, m in sizes.items()}
-    remainders = sorted(sizes, key=lambda c: (-(frac * sizes[c] - quotas[c]), str(c)))
-    missing = target - sum(quotas.values())
-    for c in remainders[:missing]:
-        quotas[c] += 1
-    return quotas
+def stratified_quotas(df: DataFrame, label: str, share: float) -> DataFrame:
+    """Test rows per class (``__quota``): floors, then largest remainders until ``ceil(share * n)``.
+
+    The remainders of the classes are ranked in one window; it sees one row per class.
+    """
+    part = Fraction(share).limit_denominator(1_000_000)
+    sizes = df.groupBy(label).agg((F.count(F.lit(1)) * part.numerator).alias("__parts"))
+    shares = sizes.selectExpr(f"`{label}`", "__parts", f"__parts div {part.denominator} AS __floor", f"__parts % {part.denominator} AS __rest")
+    classes = Window.partitionBy(F.lit(0))
+    missing = F.ceil(F.sum("__rest").over(classes) / part.denominator)
+    place = F.row_number().over(classes.orderBy(F.desc("__rest"), F.col(label).cast("string")))
+    return shares.select(label, (F.col("__floor") + (place <= missing).cast("long")).alias("__quota"))
 
 
 def stratified_split(
@@ -87,14 +78,9 @@ def stratified_split(
     out: str = "split",
 ) -> DataFrame:
     """Add ``out`` = 'test' or 'train' with exact per-class test quotas (see module notes)."""
-    sizes = class_sizes(df, label)
-    quotas = stratified_quotas(sizes, test_share)
-    spark = df.sparkSession
-    label_type = df.schema[label].dataType.simpleString()
-    quota_df = spark.createDataFrame(list(quotas.items()), f"{label} {label_type}, __quota long")
-    ranked = rank_within_class(df, label, key, seed, "", sum(sizes.values()))
+    ranked = rank_within_class(df, label, key, seed, "", df.count())
     return (
-        ranked.join(F.broadcast(quota_df), label, "left")
+        ranked.join(stratified_quotas(df, label, test_share), label, "left")
         .withColumn(out, F.when(F.col("__rank") <= F.col("__quota"), "test").otherwise("train"))
         .drop("__rank", "__quota")
     )
@@ -102,8 +88,7 @@ def stratified_split(
 
 def stratified_folds(df: DataFrame, label: str, key: str, k: int = 3, seed: int = 2024, out: str = "fold") -> DataFrame:
     """Add ``out`` in 0..k-1; within each class fold sizes differ by at most one."""
-    sizes = class_sizes(df, label)
-    ranked = rank_within_class(df, label, key, seed, "fold", sum(sizes.values()))
+    ranked = rank_within_class(df, label, key, seed, "fold", df.count())
     return ranked.withColumn(out, F.pmod(F.col("__rank") - 1, F.lit(k)).cast("int")).drop("__rank")
 
 

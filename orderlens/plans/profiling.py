@@ -10,7 +10,7 @@ from orderlens.operators.distributions import value_counts as value_counts_of
 from orderlens.operators.relational import top_groups
 from orderlens.plans.orders import FACT_COLUMNS, ORDER_FACTS_SQL, read_order_facts
 from orderlens.sources.schemas import MARKETPLACE_TABLES, TABLE_SCHEMAS
-from orderlens.sources.tables import read_table
+from orderlens.sources.tables import read_table, table_path
 
 # Numeric columns described per table.
 NUMERIC_DESCRIBED = {
@@ -49,7 +49,7 @@ def _all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, name, type and non-null count of every column of the nine extracts."""
-    return P.schema_profile(_all_tables(spark, data_dir))
+    return P.schema_profile({name: spark.read.parquet(table_path(data_dir, name)) for name in MARKETPLACE_TABLES})
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:

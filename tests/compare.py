@@ -8,6 +8,11 @@ import math
 import os
 
 
+def data_root() -> str:
+    """The folder that holds the test tables."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def _norm(v, digits: int):
     if v is None:
         return None

@@ -6,14 +6,10 @@ import os
 
 import pytest
 
-from compare import duck_views
+from compare import data_root, duck_views
 from orderlens.session import checkpoint_root, local_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=8, app="orderlens-tests")

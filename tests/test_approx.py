@@ -7,7 +7,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
 from orderlens.functions.timestamps import elapsed_days, month_start, parse_iso_time
 from orderlens.plans import approx, profiling
 from orderlens.plans.orders import rollup_order_lines

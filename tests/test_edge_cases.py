@@ -25,19 +25,20 @@ from orderlens.sources.schemas import ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS
 def test_iso_parse_is_lenient(spark):
     df = spark.createDataFrame(
         [("2021-01-15 13:34:07",), ("2021-01-15T13:34:07",), ("0000-00-00 00:00:00",), ("n/a",), ("",),
-         ("2021-02-30 00:00:00",), ("2021-0l-15 13:34:07",), (" 2021-01-15 13:34:07",), (None,)],
+         ("2021-02-30 00:00:00",), ("2021-0l-15 13:34:07",), (" 2021-01-15 13:34:07",), (None,),
+         ("2021-01-15 13:34:60",), ("2021-01-15 13:34:07\n",)],
         "t string",
     )
     got = [r[0] for r in df.select(parse_iso_time("t")).collect()]
     assert got[:2] == [dt.datetime(2021, 1, 15, 13, 34, 7)] * 2
-    assert got[2:] == [None] * 7
+    assert got[2:] == [None] * 9
 
 
 def test_day_first_parse_accepts_unpadded_and_fails_on_junk(spark):
     ok = spark.createDataFrame([("3/1/2018 7:05",), ("03/01/2018 07:05",), (None,)], "t string")
     got = [r[0] for r in ok.select(parse_day_first_strict("t")).collect()]
     assert got == [dt.datetime(2018, 1, 3, 7, 5), dt.datetime(2018, 1, 3, 7, 5), None]
-    for bad in ["junk", "", "31/2/2022 10:00", " 3/1/2018 7:05"]:
+    for bad in ["junk", "", "31/2/2022 10:00", " 3/1/2018 7:05", "3/1/2018 7:05\n"]:
         df = spark.createDataFrame([(bad,)], "t string")
         with pytest.raises(Exception, match="unparseable"):
             df.select(parse_day_first_strict("t")).collect()
@@ -199,3 +200,15 @@ def test_macro_metrics_and_confusion(spark):
     assert abs(m.macro_f1 - 3 / 7) < 1e-12
     cm = {(r.actual, r.predicted): r.rows for r in confusion_matrix(df, "label", "prediction").collect()}
     assert cm == {(0, 0): 0, (0, 1): 1, (1, 0): 0, (1, 1): 3}
+
+
+def test_indicators_take_any_number_of_levels(spark):
+    df = spark.range(1500).select(F.concat(F.lit("v"), "id").alias("level"))
+    sizes = indicator_map(df, {"l": "level"}).select(F.size("indicators").alias("n"), F.array_max(F.map_values("indicators")).alias("on"))
+    assert sizes.groupBy("n").agg(F.sum("on")).collect() == [(1499, 1499)]
+
+
+def test_stratified_split_takes_any_number_of_classes(spark):
+    df = spark.range(6000).select(F.col("id").cast("string").alias("key"), (F.col("id") % 1500).alias("label"))
+    per_class = stratified_split(df, "label", "key", 0.25).where("split = 'test'").groupBy("label").count()
+    assert per_class.groupBy("count").count().collect() == [(1, 1500)]

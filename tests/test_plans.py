@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from compare import data_root
 from orderlens.plans import histograms, orders, reviews, sales
 
 

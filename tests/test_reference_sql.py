@@ -11,8 +11,7 @@ import os
 
 import pytest
 
-from compare import assert_same_rows, duck_views
-from conftest import data_root
+from compare import assert_same_rows, data_root, duck_views
 
 PLAN_MODULES = ["reviews", "orders", "profiling", "histograms", "sales", "modeling", "ingest"]
 
