@@ -26,8 +26,8 @@ from orderlens.session import materialize
 #: Bytes of a repeated string, of an anchor, of a batch of texts, and of text for each range of anchor hashes.
 SPAN = 50
 GRAM = 24
-BATCH = 4 << 20
-RANGE = 16 << 20
+BATCH = 1 << 20
+RANGE = 4 << 20
 #: Bytes that are hashed at once.
 BLOCK = 1 << 16
 #: Bytes that make one letter of the difference cover; three names of three letters reach beyond SPAN.
