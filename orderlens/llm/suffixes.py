@@ -28,8 +28,9 @@ SPAN = 50
 GRAM = 24
 BATCH = 1 << 20
 RANGE = 4 << 20
-#: Bytes that are hashed at once.
+#: Bytes that are hashed at once, and strings that are sorted at once (more if they share an anchor).
 BLOCK = 1 << 16
+SORTED = 1 << 17
 #: Bytes that make one letter of the difference cover; three names of three letters reach beyond SPAN.
 LETTER = 6
 _LAST = np.iinfo(np.int64).max
@@ -153,12 +154,15 @@ def first_documents(texts: list[bytes], of: np.ndarray, anchors: np.ndarray, own
     first = np.repeat(least, counts)
     _, which, together = np.unique(anchor, return_inverse=True, return_counts=True)
     mixed = np.flatnonzero(together[which] > 1)
-    if len(mixed):
-        text = np.frombuffer(b"".join(texts[i] for i in mixed), np.uint8)
-        lengths = counts[mixed] + SPAN - 1
-        starts = spread(np.cumsum(lengths) - lengths, counts[mixed])
-        found = first_owners(text, starts, np.repeat(least[mixed], counts[mixed]))
-        first[spread((np.cumsum(counts) - counts)[mixed], counts[mixed])] = found
+    mixed = mixed[np.argsort(which[mixed], kind="stable")]
+    before = np.cumsum(counts[mixed]) - counts[mixed]
+    portion = before[np.searchsorted(which[mixed], which[mixed])] // SORTED
+    for some in np.split(mixed, np.flatnonzero(np.diff(portion)) + 1) if len(mixed) else []:
+        text = np.frombuffer(b"".join(texts[i] for i in some), np.uint8)
+        lengths = counts[some] + SPAN - 1
+        starts = spread(np.cumsum(lengths) - lengths, counts[some])
+        found = first_owners(text, starts, np.repeat(least[some], counts[some]))
+        first[spread((np.cumsum(counts) - counts)[some], counts[some])] = found
     return first
 
 
