@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,7 @@ def anchored_runs(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
 
     ``text`` holds all texts of a batch and ``ends`` where each ends.  Strings
     do not cross ends.  The hashes are computed in blocks that fit a cache.
+    Least hashes are small numbers; the anchors are mixed again to fill all ranges evenly.
     """
     n = len(text) - SPAN + 1
     if n <= 0:
@@ -74,7 +76,9 @@ def anchored_runs(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     pieces = -(-sizes // 64)
     of = np.repeat(np.arange(len(first)), pieces)
     nth = spread(np.zeros_like(pieces), pieces)
-    return least[first[of]], first[of] + 64 * nth, np.minimum(64, sizes[of] - 64 * nth)
+    anchors = least[first[of]] * np.uint64(0x9E3779B97F4A7C15)
+    anchors ^= anchors >> np.uint64(32)
+    return anchors * np.uint64(0x9E3779B97F4A7C15), first[of] + 64 * nth, np.minimum(64, sizes[of] - 64 * nth)
 
 
 def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -170,33 +174,41 @@ class Batch:
     """The texts of one row of the packed table, with their runs in the order of their anchors."""
 
     def __init__(self, row: tuple):
-        self.text = np.frombuffer(row.texts, np.uint8)
+        self.text = np.frombuffer(zstandard.decompress(row.texts), np.uint8)
         self.ends = np.cumsum(np.asarray(row.sizes, dtype=np.int64))
         self.ids = np.asarray(row.ids, dtype=np.int64)
         anchors, starts, sizes = anchored_runs(self.text, self.ends)
         order = np.argsort(anchors, kind="stable")
         self.anchors, self.starts, self.sizes = anchors[order], starts[order], sizes[order]
         self.owners = self.ids[np.searchsorted(self.ends, self.starts, "right")]
+        self.first = np.flatnonzero(np.append(True, self.anchors[1:] != self.anchors[:-1])[: len(order)])
 
-    def cuts(self, ranges: int) -> np.ndarray:
-        """Where the runs of each range of anchor hashes begin and end."""
-        bounds = [(r << 64) // ranges for r in range(1, ranges)]
-        return np.concatenate([[0], np.searchsorted(self.anchors, np.array(bounds, np.uint64)), [len(self.anchors)]]).astype(int)
+    def cuts(self, ranges: int) -> list[tuple[int, int, int]]:
+        """Each range of anchor hashes that the batch has, with the first and last of its distinct anchors."""
+        bounds = np.array([(r << 64) // ranges for r in range(1, ranges)], np.uint64)
+        at = [0, *np.searchsorted(self.anchors[self.first], bounds).tolist(), len(self.first)]
+        return [(r, a, b) for r, (a, b) in enumerate(zip(at, at[1:])) if a < b]
 
-    def replies(self, given: list, name: str) -> np.ndarray:
-        parts = sorted((reply["range"], reply[name]) for reply in given)
-        return np.concatenate([np.frombuffer(p, bool) for _, p in parts]) if parts else np.zeros(0, bool)
+    def shared_runs(self, replies: list) -> np.ndarray:
+        """Which runs have an anchor that other documents share."""
+        return np.repeat(joined(replies), np.diff(self.first, append=len(self.anchors)))
+
+
+def joined(replies: list) -> np.ndarray:
+    """The flags that all ranges have sent back, in the order of the ranges."""
+    parts = sorted((reply["range"], reply["reply"]) for reply in replies) if replies is not None else []
+    return np.frombuffer(b"".join(flags for _, flags in parts), bool)
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
-    """Batches of about ``BATCH`` bytes: ``batch``, ``ids``, ``sizes`` and the joined ``texts``."""
+    """Batches of about ``BATCH`` bytes: ``batch``, ``ids``, ``sizes`` and the joined and compressed ``texts``."""
 
     def pack(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number, held, size = TaskContext.get().partitionId() << 32, [], 0
 
         def row() -> pd.DataFrame:
             ids, texts = zip(*held)
-            return pd.DataFrame({"batch": [number], "ids": [list(ids)], "sizes": [[len(t) for t in texts]], "texts": [b"".join(texts)]})
+            return pd.DataFrame({"batch": [number], "ids": [list(ids)], "sizes": [[len(t) for t in texts]], "texts": [zstandard.compress(b"".join(texts))]})
 
         for part in parts:
             for doc_id, text in zip(part["doc_id"].tolist(), part["text"]):
@@ -228,25 +240,24 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     with a smaller id.  Null text is empty; null ids come after all others.
     """
     packed = materialize(pack_texts(docs))
-    total = packed.agg(F.sum(F.octet_length("texts"))).first()[0] or 0
+    total = packed.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     ranges = max(1, total // RANGE)
     columns = ["range", "batch", "anchors", "owners", "sizes", "texts"]
 
     def ask_anchors(row: tuple) -> pd.DataFrame:
         batch = Batch(row)
-        cuts = batch.cuts(ranges)
-        parts = [(r, row.batch, batch.anchors[a:b].tobytes(), batch.owners[a:b].tobytes(), b"", b"") for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        keys = (batch.anchors[batch.first] & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+        least, most = (f.reduceat(batch.owners, batch.first) if len(keys) else keys for f in (np.minimum, np.maximum))
+        parts = [(r, row.batch, keys[a:b].tobytes(), (least != most)[a:b].tobytes(), b"", b"") for r, a, b in batch.cuts(ranges)]
         return pd.DataFrame(parts, columns=columns)
 
     def find_shared(rows: pd.DataFrame) -> pd.DataFrame:
-        anchors = np.frombuffer(b"".join(rows["anchors"]), np.uint64)
-        owners = np.frombuffer(b"".join(rows["owners"]), np.int64)
-        order = np.argsort(anchors, kind="stable")
-        first = np.flatnonzero(np.append(True, np.diff(anchors[order]) != 0))
-        several = np.minimum.reduceat(owners[order], first) != np.maximum.reduceat(owners[order], first)
-        shared = np.empty(len(order), bool)
-        shared[order] = np.repeat(several, np.diff(np.append(first, len(order))))
-        return answers(rows, shared, [len(p) // 8 for p in rows["anchors"]])
+        keys = np.frombuffer(b"".join(rows["anchors"]), np.uint32)
+        several = np.frombuffer(b"".join(rows["owners"]), bool)
+        _, which, times = np.unique(keys, return_inverse=True, return_counts=True)
+        shared = times > 1
+        shared[which[several]] = True
+        return answers(rows, shared[which], [len(p) // 4 for p in rows["anchors"]])
 
     def answers(rows: pd.DataFrame, flags: np.ndarray, sizes: list[int]) -> pd.DataFrame:
         parts = np.split(flags, np.cumsum(sizes)[:-1])
@@ -254,21 +265,20 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
 
     def ask_strings(row: tuple) -> pd.DataFrame:
         batch, parts = Batch(row), []
-        shared = batch.replies(row.replies, "reply")
-        cuts = batch.cuts(ranges)
-        for r, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            chosen = a + np.flatnonzero(shared[a:b])
+        shared = batch.shared_runs(row.replies)
+        ends = np.append(batch.first, len(batch.anchors))
+        for r, a, b in batch.cuts(ranges):
+            chosen = ends[a] + np.flatnonzero(shared[ends[a] : ends[b]])
             if len(chosen):
-                sizes = batch.sizes[chosen]
-                text = batch.text[spread(batch.starts[chosen], sizes + SPAN - 1)]
-                anchors, owners = batch.anchors[chosen], batch.owners[chosen]
-                parts.append((r, row.batch, anchors.tobytes(), owners.tobytes(), sizes.astype(np.uint8).tobytes(), text.tobytes()))
+                anchors, owners, sizes = batch.anchors[chosen], batch.owners[chosen], batch.sizes[chosen]
+                text = batch.text[spread(batch.starts[chosen], sizes + SPAN - 1)].tobytes()
+                parts.append((r, row.batch, anchors.tobytes(), owners.tobytes(), sizes.astype(np.uint8).tobytes(), zstandard.compress(text)))
         return pd.DataFrame(parts, columns=columns)
 
     def find_repeats(rows: pd.DataFrame) -> pd.DataFrame:
         anchors, owners = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("anchors", np.uint64), ("owners", np.int64)))
         sizes = np.frombuffer(b"".join(rows["sizes"]), np.uint8).astype(np.int64)
-        raw, lengths = b"".join(rows["texts"]), sizes + SPAN - 1
+        raw, lengths = b"".join(map(zstandard.decompress, rows["texts"])), sizes + SPAN - 1
         distinct: dict[bytes, int] = {}
         spans = zip((np.cumsum(lengths) - lengths).tolist(), np.cumsum(lengths).tolist())
         of = np.array([distinct.setdefault(raw[a:b], len(distinct)) for a, b in spans])
@@ -281,9 +291,8 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
         for part in parts:
             for row in part.itertuples():
                 batch = Batch(row)
-                chosen = np.flatnonzero(batch.replies(row.replies, "reply"))
-                starts = spread(batch.starts[chosen], batch.sizes[chosen])
-                starts = starts[batch.replies(row.repeats, "reply")] if len(starts) else starts
+                chosen = np.flatnonzero(batch.shared_runs(row.replies))
+                starts = spread(batch.starts[chosen], batch.sizes[chosen])[joined(row.repeats)]
                 change = np.bincount(starts, minlength=len(batch.text) + 1) - np.bincount(starts + SPAN, minlength=len(batch.text) + 1)
                 removed = np.cumsum(change)[:-1] > 0
                 yield pd.DataFrame([describe(batch, removed, a, b) for a, b in zip(np.append(0, batch.ends[:-1]), batch.ends)], columns=["text_hash", "kept", "n_bytes", "n_removed", "n_spans"]).assign(doc_id=row.ids)
