@@ -28,7 +28,7 @@ from orderlens.session import materialize
 SPAN = 50
 GRAM = 24
 BATCH = 1 << 20
-RANGE = 4 << 20
+RANGE = 16 << 20
 #: Bytes that are hashed at once, and strings that are sorted at once (more if they share an anchor).
 BLOCK = 1 << 16
 SORTED = 1 << 17
@@ -152,7 +152,7 @@ def first_documents(texts: list[bytes], of: np.ndarray, anchors: np.ndarray, own
     """
     least = np.full(len(texts), _LAST)
     np.minimum.at(least, of, owners)
-    anchor = np.empty(len(texts), np.uint64)
+    anchor = np.empty(len(texts), np.uint32)
     anchor[of] = anchors
     counts = np.array([len(t) for t in texts]) - SPAN + 1
     first = np.repeat(least, counts)
@@ -194,6 +194,11 @@ class Batch:
         return np.repeat(joined(replies), np.diff(self.first, append=len(self.anchors)))
 
 
+def short(anchors: np.ndarray) -> np.ndarray:
+    """Half of each hash, which tells the anchors of one range apart; two that agree are only compared in vain."""
+    return (anchors & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+
+
 def joined(replies: list) -> np.ndarray:
     """The flags that all ranges have sent back, in the order of the ranges."""
     parts = sorted((reply["range"], reply["reply"]) for reply in replies) if replies is not None else []
@@ -208,7 +213,7 @@ def pack_texts(docs: DataFrame) -> DataFrame:
 
         def row() -> pd.DataFrame:
             ids, texts = zip(*held)
-            return pd.DataFrame({"batch": [number], "ids": [list(ids)], "sizes": [[len(t) for t in texts]], "texts": [zstandard.compress(b"".join(texts))]})
+            return pd.DataFrame({"batch": [number], "ids": [list(ids)], "sizes": [[len(t) for t in texts]], "texts": [zstandard.compress(b"".join(texts), 9)]})
 
         for part in parts:
             for doc_id, text in zip(part["doc_id"].tolist(), part["text"]):
@@ -230,7 +235,7 @@ def ask_ranges(batches: DataFrame, ranges: int, ask: Callable, answer: Callable)
     """Send a part of every batch to each range of anchor hashes and collect the answers by batch."""
     asked = batches.mapInPandas(lambda parts: (ask(row) for part in parts for row in part.itertuples()), "range int, batch long, anchors binary, owners binary, sizes binary, texts binary")
     answered = asked.repartition(ranges, "range").groupBy("range").applyInPandas(answer, "range int, batch long, reply binary")
-    return answered.groupBy("batch").agg(F.collect_list(F.struct("range", "reply")).alias("replies"))
+    return materialize(answered.groupBy("batch").agg(F.collect_list(F.struct("range", "reply")).alias("replies")))
 
 
 def repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -246,7 +251,7 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
 
     def ask_anchors(row: tuple) -> pd.DataFrame:
         batch = Batch(row)
-        keys = (batch.anchors[batch.first] & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+        keys = short(batch.anchors[batch.first])
         least, most = (f.reduceat(batch.owners, batch.first) if len(keys) else keys for f in (np.minimum, np.maximum))
         parts = [(r, row.batch, keys[a:b].tobytes(), (least != most)[a:b].tobytes(), b"", b"") for r, a, b in batch.cuts(ranges)]
         return pd.DataFrame(parts, columns=columns)
@@ -266,17 +271,18 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     def ask_strings(row: tuple) -> pd.DataFrame:
         batch, parts = Batch(row), []
         shared = batch.shared_runs(row.replies)
+        keys = short(batch.anchors)
         ends = np.append(batch.first, len(batch.anchors))
         for r, a, b in batch.cuts(ranges):
             chosen = ends[a] + np.flatnonzero(shared[ends[a] : ends[b]])
             if len(chosen):
-                anchors, owners, sizes = batch.anchors[chosen], batch.owners[chosen], batch.sizes[chosen]
+                anchors, owners, sizes = keys[chosen], batch.owners[chosen], batch.sizes[chosen]
                 text = batch.text[spread(batch.starts[chosen], sizes + SPAN - 1)].tobytes()
                 parts.append((r, row.batch, anchors.tobytes(), owners.tobytes(), sizes.astype(np.uint8).tobytes(), zstandard.compress(text)))
         return pd.DataFrame(parts, columns=columns)
 
     def find_repeats(rows: pd.DataFrame) -> pd.DataFrame:
-        anchors, owners = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("anchors", np.uint64), ("owners", np.int64)))
+        anchors, owners = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("anchors", np.uint32), ("owners", np.int64)))
         sizes = np.frombuffer(b"".join(rows["sizes"]), np.uint8).astype(np.int64)
         raw, lengths = b"".join(map(zstandard.decompress, rows["texts"])), sizes + SPAN - 1
         distinct: dict[bytes, int] = {}
@@ -302,7 +308,7 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
         spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
         return hashlib.md5(text.tobytes()).hexdigest(), text[~gone].tobytes(), b - a, int(gone.sum()), spans
 
-    shared = materialize(packed.join(ask_ranges(packed, ranges, ask_anchors, find_shared), "batch", "left"))
+    shared = packed.join(ask_ranges(packed, ranges, ask_anchors, find_shared), "batch", "left")
     repeats = ask_ranges(shared, ranges, ask_strings, find_repeats).withColumnRenamed("replies", "repeats")
     cleaned = shared.join(repeats, "batch", "left").mapInPandas(
         cut, "text_hash string, kept binary, n_bytes long, n_removed long, n_spans long, doc_id long"
