@@ -11,10 +11,17 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 
+#: Where ``materialize`` notes the folders it writes, if the job at work deletes them.
+_noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "orderlens") -> SparkSession:
     """A local session configured the way the jobs expect (UTC, AQE, no UI)."""
     return (
@@ -66,5 +73,24 @@ def materialize(df):
     and later reads prune columns and push filters into its scan.
     """
     path = job_folder(df.sparkSession, "materialized")
+    if (noted := _noted.get()) is not None:
+        noted.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def noted_copies(paths: list[str]) -> Iterator[list[str]]:
+    """Within the block, ``paths`` takes the folder of every copy that :func:`materialize` writes."""
+    before = _noted.set(paths)
+    try:
+        yield paths
+    finally:
+        _noted.reset(before)
+
+
+def delete_copies(spark: SparkSession, paths: list[str]) -> None:
+    """Delete copies noted by :func:`noted_copies` and empty the list; no table that reads them can be used afterwards."""
+    while paths:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(paths.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -12,12 +12,20 @@ import os
 import pytest
 
 from compare import assert_same_rows, data_root, duck_views
-
+from orderlens.plans import modeling, orders, reviews
+
+#: Jobs whose reference SQL has another name or stands in another module.
+NAMED_APART = [
+    (orders.class_balance, modeling.CLASS_BALANCE_SQL),
+    (orders.feature_table, modeling.FEATURE_TABLE_SQL),
+    (orders.translate_categories, orders.TRANSLATED_PRODUCTS_SQL),
+    (reviews.clean_reviews, reviews.CLEANED_REVIEWS_SQL),
+]
 PLAN_MODULES = ["reviews", "orders", "profiling", "histograms", "sales", "modeling", "ingest"]
 
 
 def _pairs():
-    out = []
+    out = [pytest.param(job, sql, id=job.__name__) for job, sql in NAMED_APART]
     for mod_name in PLAN_MODULES:
         try:
             mod = importlib.import_module(f"orderlens.plans.{mod_name}")
