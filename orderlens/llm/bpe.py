@@ -23,7 +23,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import read_corpus
+from orderlens.llm.common import read_corpus, with_places
 
 #: How byte-level vocabularies cut a text into words.
 WORDS = regex.compile(r" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
@@ -174,6 +174,10 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenized_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with their token ids and the number of these; columns of the names ``ids`` and ``n_tokens`` are replaced."""
-    coded = encode_texts(docs.drop("ids"), published_vocabulary())
+    """The documents in the order of ``docs``, with their token ids, the number of these and their ``place`` in that order.
+
+    Columns of the names ``ids``, ``n_tokens`` and ``place`` are replaced.
+    """
+    ordered = with_places(docs, "place").orderBy("place").drop("ids")
+    coded = encode_texts(ordered, published_vocabulary())
     return coded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))

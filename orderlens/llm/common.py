@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,6 +70,24 @@ def with_running_total(
     )
 
 
+def with_places(df: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: where each row stands in the order in which the table was written.
+
+    A sorted table is written as numbered files, but Spark reads these in the
+    order of their lengths.  The places run from 0 without gaps over the files
+    of a Parquet table; of a table that is not read from files, they only rise.
+    """
+    try:
+        file = df.metadataColumn("_metadata")
+    except AnalysisException:
+        return df.withColumn(name, F.monotonically_increasing_id())
+    found = df.withColumns({"__file": file["file_path"], name: file["row_index"]})
+    earlier = Window.partitionBy(F.lit(0)).orderBy(F.length("__file"), "__file").rowsBetween(Window.unboundedPreceding, -1)
+    files = found.groupBy("__file").agg((F.max(name) + 1).alias("__rows"))
+    starts = files.select("__file", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__start"))
+    return found.join(F.broadcast(starts), "__file").withColumn(name, F.col("__start") + F.col(name)).drop("__file", "__start")
+
+
 def set_aside(docs: DataFrame, *needed: str) -> DataFrame:
     """``docs`` with only the ``needed`` columns in the open and the others in a struct, so that no name clashes."""
     others = [F.col(f"`{c}`") for c in docs.columns if c not in needed]

@@ -136,6 +136,17 @@ def test_mix_takes_near_the_target(docs):
         assert abs(row.taken - row.target) <= row.most and row.passes <= 3
 
 
+def test_training_order_survives_files_of_uneven_length(spark, tmp_path):
+    # Invented texts that grow along the order, so that files are read last to first.
+    table = spark.range(40).select(F.col("id").alias("doc_id"), F.expr("repeat(sha2(string(id), 256), int(id * id))").alias("text"))
+    table.repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id").write.parquet(str(tmp_path / "mix"))
+    written = spark.read.parquet(str(tmp_path / "mix"))
+    bpe.tokenized_documents(spark, written, "").write.parquet(str(tmp_path / "tokens"))
+    found = spark.read.parquet(str(tmp_path / "tokens")).select("place", "doc_id").collect()
+    assert [row.doc_id for row in written.select("doc_id").collect()] != list(range(40))
+    assert sorted(map(tuple, found)) == [(i, i) for i in range(40)]
+
+
 def test_shards_are_even_and_gapless(rows, docs):
     placed = sharding.shard_rows(docs.select("doc_id", "text"), ["doc_id", "text"], 5).collect()
     shards = [sorted(r.slot for r in placed if r.shard == s) for s in range(5)]
