@@ -1,23 +1,31 @@
-"""Find licence notices in documents by diagonal voting.
+"""Find licence notices in documents by shared runs of words.
 
 All runs of ``GRAM`` words of a document are joined to the places where they
-stand in known notices.  A quoted notice shows as many hits with the same
-offset between document and notice: a diagonal.  Insertions and deletions
-shift the diagonal a little, so neighbouring diagonals are merged before the
-span is verified by the share of the notice that it covers.
+stand in known notices.  Hits that follow each other in the document and in the
+notice make a span, whatever was inserted between them.  The words of the span
+are then compared with those of the notice, in order.  Words that tell licences
+apart, such as a version or NonCommercial, must be the same in both.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import let, read_corpus
 
-#: Words of a run, the furthest that diagonals of one quotation lie apart, and the share of a notice that makes a find.
+#: Words of a run, and the share of a notice's words that makes a find.
 GRAM = 4
-DRIFT = 3
 COVERAGE = 0.6
+#: Names of licence families: a span must hold those of its notice.
+FAMILIES = ["mit", "apache", "gnu", "creative", "cc"]
+#: Words that make another licence of the same family, by what they say: a span must say what its notice says and no more.
+VARIANTS = {
+    "nc": "nc", "noncommercial": "nc", "commercial": "nc",
+    "sa": "sa", "sharealike": "sa", "alike": "sa",
+    "nd": "nd", "noderivatives": "nd", "noderivs": "nd", "derivatives": "nd", "derivs": "nd",
+    "lesser": "lesser", "affero": "affero",
+}
 #: Phrases that name a licence, with its label.
 PHRASES = {
     "under the mit license": "mit",
@@ -30,12 +38,30 @@ NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
     ("apache-2", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
     ("apache-2", "Licensed under the Apache License, Version 2.0."),
+    ("apache-1", "Licensed under the Apache License, Version 1.0."),
+    ("apache-1.1", "Licensed under the Apache License, Version 1.1."),
     ("gpl-3", "This work is licensed under the GNU General Public License, version 3."),
+    ("gpl-2", "This work is licensed under the GNU General Public License, version 2."),
+    ("lgpl-3", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("lgpl-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("agpl-3", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("lgpl", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
+    ("cc-by", "Licensed under CC BY 4.0."),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
+    ("cc-by-nd", "Licensed under CC BY-ND 4.0."),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0."),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0."),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
 ]
 
 
@@ -71,41 +97,98 @@ def phrase_places(words: Column, phrases: dict[str, str]) -> Column:
     return F.flatten(F.array(*[places(*item) for item in phrases.items()]))
 
 
+def telling_words(words: Column) -> Column:
+    """What the ``VARIANTS`` and version numbers among the words say, as a sorted set; version 2.0 is version 2."""
+    said = F.create_map(*[F.lit(x) for item in VARIANTS.items() for x in item])
+
+    def told(word: Column, i: Column) -> Column:
+        numbered = word.rlike("^v[0-9]+$") | (word.rlike("^[0-9]+$") & F.get(words, i - 1).isin("version", "v"))
+        minor = F.get(words, i + 1)
+        number = F.concat(F.ltrim(word, F.lit("v")), F.when(minor.rlike("^[1-9][0-9]*$"), F.concat(F.lit("."), minor)).otherwise(""))
+        return F.when(numbered, number).otherwise(F.try_element_at(said, word))
+
+    return F.array_sort(F.array_distinct(F.array_compact(F.transform(words, told))))
+
+
+def common_words(span: Column, notice: Column) -> Column:
+    """How many words two texts share in the same order: the length of their longest common subsequence."""
+
+    def take(best: Column, word: Column) -> Column:
+        met = F.transform(notice, lambda w, j: F.greatest(F.get(best, j + 1), F.get(best, j) + (w == word).cast("int")))
+        highest = let(met, lambda m: F.transform(m, lambda _, j: F.array_max(F.slice(m, 1, j + 1))))
+        return F.concat(F.array(F.lit(0)), highest)
+
+    return F.array_max(F.aggregate(span, F.array_repeat(F.lit(0), F.size(notice) + 1), take))
+
+
+def known_notices(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
+    """One row per notice: ``label``, ``notice`` (its words) and ``runs``, where a run that stands twice is null."""
+    listed = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(text).alias("text")) for label, text in notices])
+    once = lambda runs: F.transform(runs, lambda run: F.when(F.size(F.filter(runs, lambda x: x == run)) == 1, run))
+    known = spark.range(1).select(F.explode(listed).alias("n")).select("n.label", license_words(F.col("n.text")).alias("notice"))
+    return known.withColumn("runs", let(word_runs(F.col("notice")), once))
+
+
+def quoted_spans(hits: Column, length: Column) -> Column:
+    """First and end word of each stretch of hits that follow each other in a notice of ``length`` words.
+
+    ``hits`` is sorted by ``at``.  A stretch ends where the notice starts over
+    and before a gap longer than the notice.  Words of the notice that are
+    missing at an end are made up for by as many words of the document.
+    """
+
+    def begins(hit: Column, i: Column) -> Column:
+        last = F.get(hits, i - 1)
+        return F.when((i == 0) | (hit.notice_at <= last.notice_at) | (hit.at - last.at > length + GRAM), i)
+
+    def span(starts: Column) -> Column:
+        def ends(start: Column, k: Column) -> Column:
+            first, last = F.get(hits, start), F.get(hits, F.coalesce(F.get(starts, k + 1), F.size(hits)) - 1)
+            return F.struct(
+                F.greatest(first.at - first.notice_at, F.lit(0)).alias("first_word"),
+                (last.at + length - last.notice_at).alias("end_word"),
+            )
+
+        return F.transform(starts, ends)
+
+    return let(F.array_compact(F.transform(hits, begins)), span)
+
+
 def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """Spans of documents that quote a notice: ``doc_id``, ``text_hash``, ``label``, ``first_word``, ``end_word`` and ``score``.
 
-    ``score`` is the share of the notice's runs that the span holds, 1 for a
-    full quotation.  Rows that repeat an id and a text are searched as one.
+    ``score`` is the share of the notice's words that the span holds in order,
+    1 for a full quotation.  Of spans that overlap, those with the best score
+    count.  Rows that repeat an id and a text are searched as one.
     """
-    spark = docs.sparkSession
-    listed = F.explode(F.array(*[F.struct(F.lit(i).alias("notice"), F.lit(a).alias("label"), F.lit(b).alias("notice_text")) for i, (a, b) in enumerate(notices)]))
-    known = (
-        spark.range(1)
-        .select(listed.alias("n"))
-        .select("n.*", word_runs(license_words(F.col("n.notice_text"))).alias("runs"))
-        .select("notice", "label", F.size("runs").alias("runs"), F.posexplode("runs").alias("notice_at", "run"))
+    known = known_notices(docs.sparkSession, notices)
+    runs = [row.run for row in known.select(F.explode("runs").alias("run")).where("run IS NOT NULL").distinct().collect()]
+    met = lambda found: F.filter(F.transform(found, lambda run, i: F.struct(i.alias("at"), run.alias("run"))), lambda x: x.run.isin(runs))
+    quoting = (
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), license_words(F.col("text")).alias("words"))
+        .withColumn("met", met(word_runs(F.col("words"))))
+        .where(F.size("met") > 0)
     )
-    hits = (
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(word_runs(license_words(F.col("text")))).alias("at", "run"))
-        .join(F.broadcast(known), "run")
-        .select("doc_id", "text_hash", "notice", "label", "runs", (F.col("at") - F.col("notice_at")).alias("diagonal"), "at", "notice_at")
+    placed = F.transform("met", lambda x: F.struct(x.at.alias("at"), (F.array_position("runs", x.run) - 1).cast("int").alias("notice_at")))
+    hits = F.filter(placed, lambda x: x.notice_at >= 0)
+    spans = (
+        quoting.join(F.broadcast(known), F.arrays_overlap("met.run", "runs"))
+        .withColumn("span", F.explode(let(hits, lambda h: quoted_spans(h, F.size("notice")))))
+        .select("doc_id", "text_hash", "label", "notice", "span.*", F.expr("slice(words, span.first_word + 1, span.end_word - span.first_word)").alias("quoted"))
     )
-    quote = ["doc_id", "text_hash", "notice", "label", "runs"]
-    diagonals = hits.groupBy(*quote, "diagonal").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.collect_set("notice_at").alias("held"))
-    along = Window.partitionBy(*quote).orderBy("diagonal")
-    starts = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > DRIFT, F.lit(True))
-    merged = (
-        diagonals.withColumn("starts", starts.cast("int"))
-        .withColumn("bundle", F.sum("starts").over(along))
-        .groupBy(*quote, "bundle")
-        .agg(
-            F.min("first").alias("first_word"),
-            (F.max("last") + GRAM).alias("end_word"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("held")))).alias("held"),
-        )
+    families = F.array_intersect("notice", F.array(*map(F.lit, FAMILIES)))
+    same = (F.size(F.array_except(families, "quoted")) == 0) & (telling_words(F.col("quoted")) == telling_words(F.col("notice")))
+    verified = (
+        spans.where((F.size(families) == 0) | same)
+        .withColumn("score", common_words(F.col("quoted"), F.col("notice")) / F.size("notice"))
+        .where(F.col("score") >= COVERAGE)
     )
-    return merged.withColumn("score", F.col("held") / F.col("runs")).where(F.col("score") >= COVERAGE).select(
-        "doc_id", "text_hash", "label", "first_word", "end_word", "score"
+    beaten = lambda x: F.exists("finds", lambda y: (y.score > x.score) & (y.first_word < x.end_word) & (x.first_word < y.end_word))
+    return (
+        verified.groupBy("doc_id", "text_hash")
+        .agg(F.collect_set(F.struct("label", "first_word", "end_word", "score")).alias("finds"))
+        .select("doc_id", "text_hash", F.explode(F.filter("finds", lambda x: ~beaten(x))).alias("find"))
+        .select("doc_id", "text_hash", "find.*")
     )
 
 

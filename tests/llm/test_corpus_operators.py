@@ -179,6 +179,27 @@ def test_licence_notices_are_found_with_changes(spark):
     assert (found[2].n_base, found[2].first_word, found[2].last_word, found[2].n_words) == (2, 0, 6, 9)
 
 
+def test_licence_variants_are_told_apart(spark):
+    # Invented sentences around the wording of public notices.
+    work = "This work is licensed under"
+    gnu = f"{work} the GNU General Public License, version"
+    cases = {
+        f"{work} a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+        f"{work} a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa",
+        f"{work} a Creative Commons Attribution 4.0 International License.": "cc-by",
+        f"{gnu} 2.": "gpl-2",
+        f"{gnu} 3.": "gpl-3",
+        gnu.replace("General", "Lesser General") + " 3.": "lgpl-3",
+        "Licensed under the Apache License, Version 1.1.": "apache-1.1",
+        f"{work} a fair and proprietary international license.": "",
+        "This work is licensed under a very kind and now well known Creative Commons Attribution 4.0 International License.": "cc-by",
+        f"{gnu} 2. {work} a Creative Commons Attribution 4.0 International License.": "cc-by,gpl-2",
+    }
+    table = [(i, f"Some words before. {text} Some words after.") for i, text in enumerate(cases)]
+    found = by_id(licenses.scan_licenses(spark.createDataFrame(table, "doc_id long, text string")))
+    assert [found[i].labels for i in range(len(cases))] == list(cases.values())
+
+
 def test_url_trees_judge_held_out_urls(spark):
     urls_of = lambda a, b: [(i, f"https://h{i}.{'bad.biz' if i % 2 else 'good.edu'}/p/{i}?a=1" if i % 2 else f"http://w{i}.good.edu/en") for i in range(a, b)]
     split = lambda df: df.withColumns({"host": urls.url_host(F.col("url")), "path": urls.url_path(F.col("url"))})
