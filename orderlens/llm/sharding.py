@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import read_corpus, with_running_total
-from orderlens.session import materialize
 
 #: Partitions that are permuted and dealt out, each by its own row of the matrix.
 PARTITIONS = 1024
@@ -82,15 +81,15 @@ def shard_rows(df: DataFrame, key: list[str], shards: int, seed: int = 42) -> Da
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's shard of 24 and its slot there, with the size and checksum of its text."""
+    """Every document's shard of 24 and its slot there, with the size and checksum of the text that arrived."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     text = F.coalesce("text", F.lit(""))
-    docs = materialize(
-        read_corpus(spark, data_dir, "documents").select(
-            "doc_id",
-            (F.octet_length(text) + 8).cast("long").alias("size"),
-            F.crc32(text.cast("binary")).alias("text_crc32"),
-        )
-    )
-    return shard_rows(docs, ["doc_id", "text_crc32", "size"], shards=24).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    return shard_rows(docs, ["doc_id", "text"], shards=24).select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )

@@ -8,6 +8,7 @@ import os
 import random
 import re
 import string
+import zlib
 
 import numpy as np
 import pytest
@@ -154,6 +155,14 @@ def test_shards_are_even_and_gapless(rows, docs):
     assert max(map(len, shards)) - min(map(len, shards)) <= 1
 
 
+def test_shard_checksums_describe_the_texts_that_arrived(docs, spark, tmp_path, monkeypatch):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    deal = sharding.shard_rows
+    monkeypatch.setattr(sharding, "shard_rows", lambda *a, **k: deal(*a, **k).withColumn("text", F.lit("lost")))
+    found = sharding.sharded_documents(spark, str(tmp_path)).collect()
+    assert {(r.size, r.text_crc32) for r in found} == {(12, zlib.crc32(b"lost"))}
+
+
 def test_hypergeometric_draws_have_the_right_mean():
     draws = [sharding.draw_hypergeometric(30, 70, 20, (k + 0.5) / 500) for k in range(500)]
     assert abs(np.mean(draws) - 6) < 0.05 and abs(np.var(draws) - 20 * 0.3 * 0.7 * 80 / 99) < 0.1
