@@ -60,22 +60,44 @@ def training_examples(conversations: DataFrame) -> DataFrame:
     )
 
 
+def turns_of(formatted: Column) -> Column:
+    """The formatted turns that a text holds; ``END`` stands nowhere else, as ``<`` is escaped."""
+    return F.transform(F.filter(F.split(formatted, END), lambda t: t != ""), lambda t: F.concat(t, F.lit(END)))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """What can be read back from the formatted conversations and their examples, as counts and digests."""
+    """What can be read back from the training examples of each conversation, as counts and digests.
+
+    The turns are those of the last example, context and reply, and the ones
+    after it.  ``formatted_chars`` counts the characters of all examples and of
+    the turns after the last.
+    """
     formatted = format_conversations(turns)
-    replies = (
+    example = F.concat("context", "reply")
+    examples = (
         training_examples(formatted)
         .groupBy(F.col("conv_id").alias("__id"))
-        .agg(F.sort_array(F.collect_list(F.struct("position", text_of(F.col("reply")).alias("text")))).alias("replies"))
-        .select("__id", F.array_join("replies.text", "").alias("learned"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("position", text_of(F.col("reply")).alias("text")))).alias("replies"),
+            F.max_by(example, "position").alias("longest"),
+            F.sum(F.length(example)).alias("chars"),
+            (F.max("position") + 1).alias("covered"),
+        )
+        .select("__id", "longest", "chars", "covered", F.array_join("replies.text", "").alias("learned"))
     )
-    read = F.transform("turns", lambda t: F.concat(role_of(t), F.lit("\n"), text_of(t), F.lit("\n")))
+    rest = F.filter("turns", lambda _, i: i >= F.coalesce("covered", F.lit(0)))
+    read = F.transform("said", lambda t: F.concat(role_of(t), F.lit("\n"), text_of(t), F.lit("\n")))
     learned = F.coalesce("learned", F.lit(""))
-    return formatted.join(replies, F.col("conv_id").eqNullSafe(F.col("__id")), "left").select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.encode(F.array_join(read, ""), "utf-8"), 256).alias("turns_sha256"),
-        F.length(learned).cast("long").alias("loss_chars"),
-        F.sha2(F.encode(learned, "utf-8"), 256).alias("loss_sha256"),
-        F.length(F.array_join("turns", "")).cast("long").alias("formatted_chars"),
+    return (
+        formatted.join(examples, F.col("conv_id").eqNullSafe(F.col("__id")), "left")
+        .withColumn("rest", rest)
+        .withColumn("said", F.concat(turns_of(F.coalesce("longest", F.lit(""))), "rest"))
+        .select(
+            "conv_id",
+            F.size("said").cast("long").alias("n_turns"),
+            F.sha2(F.encode(F.array_join(read, ""), "utf-8"), 256).alias("turns_sha256"),
+            F.length(learned).cast("long").alias("loss_chars"),
+            F.sha2(F.encode(learned, "utf-8"), 256).alias("loss_sha256"),
+            (F.coalesce("chars", F.lit(0)) + F.length(F.array_join("rest", ""))).cast("long").alias("formatted_chars"),
+        )
     )

@@ -179,6 +179,19 @@ def test_chat_reads_back(spark):
     assert (found[1].n_turns, found[None].n_turns, found[None].loss_chars) == (4, 1, 0)
 
 
+def test_chat_digests_cover_the_contexts(spark, monkeypatch):
+    # Invented turns: two replies and a question that nobody answers.
+    turns = [(1, i, "assistant" if i in (1, 3) else "user", "t" * i) for i in range(5)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    formatted = chat.format_conversations(table)
+    held = sum(len(r.context + r.reply) for r in chat.training_examples(formatted).collect())
+    found = chat.conversation_digests(table).first()
+    assert (found.n_turns, found.formatted_chars) == (5, held + len("[user]tttt</s>"))
+    build = chat.training_examples
+    monkeypatch.setattr(chat, "training_examples", lambda c: build(c).withColumn("context", F.lit("[user]wrong</s>")))
+    assert chat.conversation_digests(table).first().turns_sha256 != found.turns_sha256
+
+
 def test_licence_notices_are_found_with_changes(spark):
     mit = licenses.NOTICES[1][1].split()
     changed = " ".join(["lead"] * 9 + mit[:20] + ["inserted"] + mit[20:])
