@@ -1,28 +1,32 @@
 """Quality rules: reject documents that do not read like trusted text.
 
-A document is scored by how much likelier its hashed pairs of word endings are
+A document is scored by how much likelier its hashed words and pairs of words are
 under the trusted documents than under the whole corpus: the log-likelihood
-ratio of two multinomials over hash buckets, divided by the number of pairs.  Every document
-is held against the same fixed threshold.  Simple counts over words and lines
+ratio of two multinomials over hash buckets, divided by the number of words and
+pairs.  The buckets grow with the corpus, so that rare words stay apart from
+common ones at any size.  Every document is held against the same fixed threshold.  Simple counts over words and lines
 catch what is too short or repeats itself.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import BLANKS, bring_back, let, read_corpus, set_aside, split_words
 from orderlens.session import materialize
 
-#: Hash buckets of the two multinomials.
-BUCKETS = 16_384
-#: Pairs that smooth the counts of a bucket.
+#: Fewest hash buckets of the two multinomials, and the mean number of words and pairs in a bucket from which on there are more.
+LEAST_BUCKETS = 16_384
+GRAMS_PER_BUCKET = 256
+#: Most buckets whose ratios are sent to every task; more are joined.
+SENT_BUCKETS = 1 << 20
+#: Words or pairs that smooth the counts of a bucket.
 PRIOR = 4
 #: A document is kept if its mean log-likelihood ratio is at least this.
 THRESHOLD = -0.2
-#: Most trusted documents that the target multinomial is fitted on.
-TRUSTED_LIMIT = 10_000
 
 
 def paired(hashes: Column, step: int) -> Column:
@@ -30,10 +34,11 @@ def paired(hashes: Column, step: int) -> Column:
     return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + step)))
 
 
-def ending_pairs(words: Column, buckets: int) -> Column:
-    """Buckets of the last three characters of each word together with those of the next."""
-    end = lambda word: F.right(word, F.lit(3))
-    return F.transform(words, lambda w, i: F.pmod(F.xxhash64(end(w), end(F.get(words, i + 1))), F.lit(buckets)).cast("int"))
+def gram_buckets(hashes: Column, buckets: int) -> Column:
+    """Buckets of all words, in the lower half, and of each word with the next, in the upper half, from the words' hashes."""
+    half = buckets // 2
+    place = lambda h: h.bitwiseAND(F.lit(half - 1))
+    return F.concat(F.transform(hashes, place), F.transform(hashes, lambda h, i: place(F.hash(h, F.get(hashes, i + 1))) + F.lit(half)))
 
 
 def covered_words(windows: Column, width: int) -> Column:
@@ -65,8 +70,8 @@ def repeated_words(hashes: Column) -> Column:
     return let(let(quads, lambda h: paired(h, 4)), count)
 
 
-def profile_text(docs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """Add word, symbol and repetition counts, ``base_failed`` and ``grams`` (buckets of the ending pairs).
+def profile_text(docs: DataFrame) -> DataFrame:
+    """Add word, symbol and repetition counts, ``base_failed`` and ``hashes`` (of the words, 32 bits each).
 
     Null text has no words.  Words are separated by ASCII white space.  The
     last word pairs with the end of the text, so there are as many pairs as words.
@@ -80,38 +85,50 @@ def profile_text(docs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
         .withColumn("n_symbols", (F.size(F.split(text, "[#*$%&|<>]")) - 1).cast("long"))
         .withColumn("n_dup_lines", let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"))
         .withColumn("n_repeat_words", repeated_words(F.transform("__words", lambda w: F.xxhash64(w))).cast("long"))
-        .withColumn("grams", let(F.col("__words"), lambda words: ending_pairs(words, buckets)))
+        .withColumn("hashes", F.transform("__words", lambda w: F.hash(w)))
         .drop("__words")
     )
 
 
-def likelihood_ratios(profiled: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """One row, ``ratios``: each bucket's log-likelihood ratio of trusted to corpus text.
+def corpus_buckets(grams: int) -> int:
+    """Hash buckets for a corpus of so many words and pairs: a power of two."""
+    return min(max(LEAST_BUCKETS, 1 << math.ceil(math.log2(max(grams / GRAMS_PER_BUCKET, 1)))), 1 << 30)
+
+
+def likelihood_ratios(profiled: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
+    """``bucket`` and ``ratio``, the log-likelihood ratio of trusted to corpus text, for each bucket that occurs.
 
-    The corpus counts cover every document.  ``trusted`` holds ``doc_id``s; of
-    these the first ``TRUSTED_LIMIT`` by hash are used, which bounds the
-    broadcast.  Each bucket is smoothed by ``PRIOR`` pairs that are trusted as
-    often as any other, so rare pairs count little.  Without any trusted pair all ratios are 0.
+    All documents count for the corpus, and all whose ``doc_id`` is in
+    ``trusted`` for the target.  Each bucket is smoothed by ``PRIOR`` words that
+    are trusted as often as any other, so rare ones count little.  Without any
+    trusted word all ratios are 0.
     """
-    ids = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
-    ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_LIMIT).withColumn("__trusted", F.lit(1))
-    seen = (
-        profiled.select("doc_id", "grams")
-        .join(F.broadcast(ids), "doc_id", "left")
-        .select("__trusted", F.explode("grams").alias("bucket"))
+    ids = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("__trusted", F.lit(1))
+    seen = materialize(
+        profiled.select("doc_id", "hashes")
+        .join(ids, "doc_id", "left")
+        .select("__trusted", F.explode(gram_buckets(F.col("hashes"), buckets)).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("corpus"), F.count("__trusted").alias("target"))
     )
-    every = profiled.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
-    row = every.join(seen, "bucket", "left").fillna(0).agg(
-        F.sort_array(F.collect_list(F.struct("bucket", "corpus", "target"))).alias("counts"),
-        F.sum("corpus").alias("n_corpus"),
-        F.sum("target").alias("n_target"),
-    )
-
-    part = F.col("n_target") / F.col("n_corpus")
-    ratio = lambda c: F.log((c.target + PRIOR * part) / ((c.corpus + PRIOR) * part))
-    return row.select(F.transform("counts", lambda c: F.when(F.col("n_target") > 0, ratio(c)).otherwise(0.0)).alias("ratios"))
+    total = seen.agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).first()
+    if not total.target:
+        return seen.select("bucket", F.lit(0.0).alias("ratio"))
+    part = total.target / total.corpus
+    return seen.select("bucket", F.log((F.col("target") + PRIOR * part) / ((F.col("corpus") + PRIOR) * part)).alias("ratio"))
+
+
+def with_ratio_sums(profiled: DataFrame, ratios: DataFrame, buckets: int) -> DataFrame:
+    """Add ``__sum``, the sum of the ratios of a document's words and pairs; ``__row`` tells the documents apart."""
+    if buckets <= SENT_BUCKETS:
+        every = profiled.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
+        listed = every.join(ratios, "bucket", "left").fillna(0.0).agg(F.sort_array(F.collect_list(F.struct("bucket", "ratio"))).alias("all"))
+        add = lambda r: F.aggregate(gram_buckets(F.col("hashes"), buckets), F.lit(0.0), lambda total, g: total + F.get(r, g))
+        sent = profiled.withColumn("__ratios", listed.select("all.ratio").scalar())
+        return sent.withColumn("__sum", let(F.col("__ratios"), add)).drop("__ratios")
+    grams = profiled.select("__row", F.explode(gram_buckets(F.col("hashes"), buckets)).alias("bucket"))
+    sums = grams.join(ratios, "bucket").groupBy("__row").agg(F.sum("ratio").alias("__sum"))
+    return profiled.join(sums, "__row", "left").fillna(0.0, ["__sum"])
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, keep_text: bool = True) -> DataFrame:
@@ -119,17 +136,15 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRESH
 
     The profile of the texts is written once and read for the corpus counts and for the scores.
     """
-    profiled = materialize(profile_text(docs) if keep_text else profile_text(docs).drop("text"))
-    mean = let(
-        F.col("__ratios"),
-        lambda r: F.aggregate("grams", F.lit(0.0), lambda total, g: total + F.get(r, g)) / F.greatest(F.size("grams"), F.lit(1)),
-    )
+    profile = profile_text(docs) if keep_text else profile_text(docs).drop("text")
+    profiled = materialize(profile.withColumn("__row", F.monotonically_increasing_id()))
+    buckets = corpus_buckets(2 * (profiled.agg(F.sum("n_words")).first()[0] or 0))
     return (
-        profiled.withColumn("__ratios", likelihood_ratios(profiled, trusted).scalar())
-        .withColumn("score", mean)
+        with_ratio_sums(profiled, likelihood_ratios(profiled, trusted, buckets), buckets)
+        .withColumn("score", F.col("__sum") / F.greatest(2 * F.size("hashes"), F.lit(1)))
         .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
-        .drop("__ratios", "grams")
+        .drop("__sum", "__row", "hashes")
     )
 
 

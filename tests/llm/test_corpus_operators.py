@@ -71,6 +71,20 @@ def test_quality_rejects_text_unlike_the_trusted(spark):
     assert sorted(r[0] for r in kept.collect()) == list(range(30))
 
 
+def test_quality_rejects_junk_with_ordinary_endings(spark, monkeypatch):
+    # Invented texts: the junk has the endings of the good words in the same order.
+    words = "walking people often wonder whether summer evenings really matter".split()
+    good = [(i, " ".join(words * 3)) for i in range(30)]
+    junk = [(i, " ".join(f"{i}q{k}{w[-3:]}" for k, w in enumerate(words * 3))) for i in range(30, 40)]
+    docs, trusted = spark.createDataFrame(good + junk, "doc_id long, text string"), spark.range(30).withColumnRenamed("id", "doc_id")
+    sent = by_id(quality.judge_quality(docs, trusted))
+    assert all((sent[i].score >= quality.THRESHOLD) == (i < 30) for i in range(40))
+    monkeypatch.setattr(quality, "SENT_BUCKETS", 0)
+    joined = by_id(quality.judge_quality(docs, trusted))
+    assert all(abs(joined[i].score - sent[i].score) < 1e-9 for i in range(40))
+    assert quality.corpus_buckets(10**10) >= 64 * quality.corpus_buckets(10**8)
+
+
 def test_simhash_groups_equal_brute_force(rows, docs):
     def expected(text):
         words = (text or "").encode().lower().split()
