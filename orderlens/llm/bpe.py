@@ -28,8 +28,8 @@ from orderlens.llm.common import read_corpus, with_places
 #: How byte-level vocabularies cut a text into words.
 WORDS = regex.compile(r" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
 #: Words whose ids a process remembers, and the longest such word.
-REMEMBERED = 500_000
-LONGEST_REMEMBERED = 64
+REMEMBERED = 50_000
+LONGEST_REMEMBERED = 32
 
 
 def byte_letters() -> dict[str, int]:
@@ -142,18 +142,23 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     return docs.withColumn("ids", encode(F.coalesce("text", F.lit(""))))
 
 
-def decode_texts(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """Add ``decoded``, the text that ``ids`` stand for; bytes that are no UTF-8 become U+FFFD."""
-    encoded.sparkSession.sparkContext.addFile(vocabulary)
+def recode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """Add ``coded``: the packed token ``ids`` of ``text`` (null text: none) and the text ``decoded`` from them.
+
+    Both ways are gone in one step, so that a task holds the vocabulary once.
+    Bytes that are no UTF-8 are decoded as U+FFFD.
+    """
+    docs.sparkSession.sparkContext.addFile(vocabulary)
     name = os.path.basename(vocabulary)
 
-    @F.pandas_udf("string")
-    def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids binary, decoded string")
+    def recode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = load_codec(name)
-        for batch in ids:
-            yield batch.map(codec.decode)
+        for batch in texts:
+            ids = batch.map(codec.encode)
+            yield pd.DataFrame({"ids": ids, "decoded": ids.map(codec.decode)})
 
-    return encoded.withColumn("decoded", decode(F.coalesce("ids", F.lit(b""))))
+    return docs.withColumn("coded", recode(F.coalesce("text", F.lit(""))))
 
 
 def published_vocabulary() -> str:
@@ -163,13 +168,11 @@ def published_vocabulary() -> str:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-    vocabulary = published_vocabulary()
-    coded = decode_texts(encode_texts(docs, vocabulary).drop("text"), vocabulary)
-    return coded.select(
+    return recode_texts(docs, published_vocabulary()).select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.encode("decoded", "utf-8"), 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode("coded.decoded", "utf-8"), 256).alias("decoded_sha256"),
     )
 
 

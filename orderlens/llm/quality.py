@@ -3,8 +3,10 @@
 A document is scored by how much likelier its hashed words and pairs of words are
 under the trusted documents than under the whole corpus: the log-likelihood
 ratio of two multinomials over hash buckets, divided by the number of words and
-pairs.  The buckets grow with the corpus, so that rare words stay apart from
-common ones at any size.  Every document is held against the same fixed threshold.  Simple counts over words and lines
+pairs.  Both multinomials are counted over whole texts, in buckets that grow
+with the corpus, and the ratios travel to the texts as one flat array of
+floats, so texts are neither written nor shuffled to be scored.  Every document
+is held against the same fixed threshold.  Simple counts over words and lines
 catch what is too short or repeats itself.
 """
 
@@ -18,11 +20,10 @@ from pyspark.sql import functions as F
 from orderlens.llm.common import BLANKS, bring_back, let, read_corpus, set_aside, split_words
 from orderlens.session import materialize
 
-#: Fewest hash buckets of the two multinomials, and the mean number of words and pairs in a bucket from which on there are more.
-LEAST_BUCKETS = 16_384
-GRAMS_PER_BUCKET = 256
-#: Most buckets whose ratios are sent to every task; more are joined.
-SENT_BUCKETS = 1 << 20
+#: Fewest hash buckets of the two multinomials, as a power of two.
+LEAST_BITS = 14
+#: Ratios in one inner array of the ratio table, as a power of two.
+BLOCK_BITS = 12
 #: Words or pairs that smooth the counts of a bucket.
 PRIOR = 4
 #: A document is kept if its mean log-likelihood ratio is at least this.
@@ -90,12 +91,24 @@ def profile_text(docs: DataFrame) -> DataFrame:
     )
 
 
-def corpus_buckets(grams: int) -> int:
-    """Hash buckets for a corpus of so many words and pairs: a power of two."""
-    return min(max(LEAST_BUCKETS, 1 << math.ceil(math.log2(max(grams / GRAMS_PER_BUCKET, 1)))), 1 << 30)
+def corpus_buckets(text_bytes: int) -> int:
+    """Hash buckets for a corpus of so many bytes: a power of two.
 
+    Different words and pairs of a language grow about with the square root of
+    its texts, and so do the buckets: 2**18 (1 MB of ratios) for half a
+    gigabyte, 2**21 for 30 GB and 2**27 (512 MB) for 100 TB.
+    """
+    return 1 << max(LEAST_BITS, math.ceil(math.log2(8 * math.sqrt(max(text_bytes, 1)))))
+
+
+def count_grams(docs: DataFrame, buckets: int, name: str) -> DataFrame:
+    """``bucket`` and, as ``name``, how many words and pairs of all texts fall into it."""
+    hashes = F.transform(split_words(F.col("text")), lambda w: F.hash(w))
+    grams = docs.select(F.explode(let(hashes, lambda h: gram_buckets(h, buckets))).alias("bucket"))
+    return grams.groupBy("bucket").agg(F.count(F.lit(1)).alias(name))
 
-def likelihood_ratios(profiled: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
+
+def likelihood_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
     """``bucket`` and ``ratio``, the log-likelihood ratio of trusted to corpus text, for each bucket that occurs.
 
     All documents count for the corpus, and all whose ``doc_id`` is in
@@ -103,14 +116,9 @@ def likelihood_ratios(profiled: DataFrame, trusted: DataFrame, buckets: int) ->
     are trusted as often as any other, so rare ones count little.  Without any
     trusted word all ratios are 0.
     """
-    ids = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("__trusted", F.lit(1))
-    seen = materialize(
-        profiled.select("doc_id", "hashes")
-        .join(ids, "doc_id", "left")
-        .select("__trusted", F.explode(gram_buckets(F.col("hashes"), buckets)).alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("corpus"), F.count("__trusted").alias("target"))
-    )
+    ids = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
+    target = count_grams(docs.join(ids, "doc_id", "left_semi"), buckets, "target")
+    seen = materialize(count_grams(docs, buckets, "corpus").join(target, "bucket", "left").fillna(0, ["target"]))
     total = seen.agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).first()
     if not total.target:
         return seen.select("bucket", F.lit(0.0).alias("ratio"))
@@ -118,33 +126,35 @@ def likelihood_ratios(profiled: DataFrame, trusted: DataFrame, buckets: int) ->
     return seen.select("bucket", F.log((F.col("target") + PRIOR * part) / ((F.col("corpus") + PRIOR) * part)).alias("ratio"))
 
 
-def with_ratio_sums(profiled: DataFrame, ratios: DataFrame, buckets: int) -> DataFrame:
-    """Add ``__sum``, the sum of the ratios of a document's words and pairs; ``__row`` tells the documents apart."""
-    if buckets <= SENT_BUCKETS:
-        every = profiled.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
-        listed = every.join(ratios, "bucket", "left").fillna(0.0).agg(F.sort_array(F.collect_list(F.struct("bucket", "ratio"))).alias("all"))
-        add = lambda r: F.aggregate(gram_buckets(F.col("hashes"), buckets), F.lit(0.0), lambda total, g: total + F.get(r, g))
-        sent = profiled.withColumn("__ratios", listed.select("all.ratio").scalar())
-        return sent.withColumn("__sum", let(F.col("__ratios"), add)).drop("__ratios")
-    grams = profiled.select("__row", F.explode(gram_buckets(F.col("hashes"), buckets)).alias("bucket"))
-    sums = grams.join(ratios, "bucket").groupBy("__row").agg(F.sum("ratio").alias("__sum"))
-    return profiled.join(sums, "__row", "left").fillna(0.0, ["__sum"])
+def ratio_table(ratios: DataFrame, buckets: int) -> DataFrame:
+    """One row, ``ratios``: the ratio of every bucket as a float, in arrays of ``2 ** BLOCK_BITS``; 0 where none is given."""
+    every = ratios.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
+    in_order = lambda key, value: F.transform(F.sort_array(F.collect_list(F.struct(key, value))), lambda x: x[value])
+    filled = every.join(ratios.select("bucket", F.col("ratio").cast("float")), "bucket", "left").fillna(0.0)
+    blocks = filled.groupBy(F.shiftright("bucket", BLOCK_BITS).alias("block")).agg(in_order("bucket", "ratio").alias("part"))
+    return blocks.agg(in_order("block", "part").alias("ratios"))
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, keep_text: bool = True) -> DataFrame:
+def ratio_sum(hashes: Column, ratios: Column, buckets: int) -> Column:
+    """The sum of the ratios of a text's words and pairs, from the hashes of its words."""
+    ratio = lambda r, g: F.get(F.get(r, F.shiftright(g, BLOCK_BITS)), g.bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)))
+    return let(ratios, lambda r: F.aggregate(gram_buckets(hashes, buckets), F.lit(0.0), lambda total, g: total + ratio(r, g)))
+
+
+def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Add the base counts, ``score`` (mean log-likelihood ratio, 0 without words) and ``kept``.
 
-    The profile of the texts is written once and read for the corpus counts and for the scores.
+    The texts are read three times, for their size, the counts and the scores.
     """
-    profile = profile_text(docs) if keep_text else profile_text(docs).drop("text")
-    profiled = materialize(profile.withColumn("__row", F.monotonically_increasing_id()))
-    buckets = corpus_buckets(2 * (profiled.agg(F.sum("n_words")).first()[0] or 0))
+    buckets = corpus_buckets(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    table = materialize(ratio_table(likelihood_ratios(docs, trusted, buckets), buckets))
     return (
-        with_ratio_sums(profiled, likelihood_ratios(profiled, trusted, buckets), buckets)
-        .withColumn("score", F.col("__sum") / F.greatest(2 * F.size("hashes"), F.lit(1)))
+        profile_text(docs)
+        .withColumn("__ratios", table.scalar())
+        .withColumn("score", ratio_sum(F.col("hashes"), F.col("__ratios"), buckets) / F.greatest(2 * F.col("n_words"), F.lit(1)))
         .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
-        .drop("__sum", "__row", "hashes")
+        .drop("hashes", "__ratios")
     )
 
 
@@ -155,10 +165,13 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality verdict on every document, with the counts behind it."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-    return judge_quality(docs, trusted_ids(spark, data_dir), keep_text=False)
+    return judge_quality(docs, trusted_ids(spark, data_dir)).drop("text")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that pass the quality rules, unchanged."""
-    judged = judge_quality(set_aside(docs, "doc_id", "text"), trusted_ids(spark, data_dir))
+    """The documents that pass the quality rules, unchanged.
+
+    The verdicts are written before rows are dropped by them, as Catalyst would compute them twice otherwise.
+    """
+    judged = materialize(judge_quality(set_aside(docs, "doc_id", "text"), trusted_ids(spark, data_dir)))
     return bring_back(judged.where("kept"), docs.columns)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import os
 import random
 import re
 import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -49,7 +51,7 @@ def by_id(df) -> dict:
 
 
 def test_quality_counts_equal_brute_force(spark, rows, docs):
-    found = by_id(quality.judge_quality(docs, spark.range(20).withColumnRenamed("id", "doc_id"), keep_text=False))
+    found = by_id(quality.judge_quality(docs, spark.range(20).withColumnRenamed("id", "doc_id")))
     for doc_id, text, _ in rows:
         words = WORD.findall(text or "")
         windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
@@ -71,18 +73,26 @@ def test_quality_rejects_text_unlike_the_trusted(spark):
     assert sorted(r[0] for r in kept.collect()) == list(range(30))
 
 
-def test_quality_rejects_junk_with_ordinary_endings(spark, monkeypatch):
+def test_quality_scores_equal_brute_force(spark, monkeypatch):
     # Invented texts: the junk has the endings of the good words in the same order.
     words = "walking people often wonder whether summer evenings really matter".split()
     good = [(i, " ".join(words * 3)) for i in range(30)]
     junk = [(i, " ".join(f"{i}q{k}{w[-3:]}" for k, w in enumerate(words * 3))) for i in range(30, 40)]
-    docs, trusted = spark.createDataFrame(good + junk, "doc_id long, text string"), spark.range(30).withColumnRenamed("id", "doc_id")
-    sent = by_id(quality.judge_quality(docs, trusted))
-    assert all((sent[i].score >= quality.THRESHOLD) == (i < 30) for i in range(40))
-    monkeypatch.setattr(quality, "SENT_BUCKETS", 0)
-    joined = by_id(quality.judge_quality(docs, trusted))
-    assert all(abs(joined[i].score - sent[i].score) < 1e-9 for i in range(40))
-    assert quality.corpus_buckets(10**10) >= 64 * quality.corpus_buckets(10**8)
+    monkeypatch.setattr(quality, "LEAST_BITS", 20)
+    docs, trusted = spark.createDataFrame(good + junk, "doc_id long, text string"), spark.range(20).withColumnRenamed("id", "doc_id")
+    found = by_id(quality.judge_quality(docs, trusted))
+    grams = {i: [*t.split(), *zip(t.split(), [*t.split()[1:], None])] for i, t in good + junk}
+    corpus, target = Counter(g for i in grams for g in grams[i]), Counter(g for i in range(20) for g in grams[i])
+    part = target.total() / corpus.total()
+    ratio = {g: math.log((target[g] + quality.PRIOR * part) / ((n + quality.PRIOR) * part)) for g, n in corpus.items()}
+    for i in grams:
+        assert found[i].score == pytest.approx(sum(ratio[g] for g in grams[i]) / len(grams[i]), abs=1e-5)
+        assert (found[i].score >= quality.THRESHOLD) == (i < 30)
+
+
+def test_quality_buckets_grow_with_the_corpus():
+    sizes = [quality.corpus_buckets(10**n) for n in (0, 8, 10, 14)]
+    assert sizes == sorted(set(sizes)) and sizes[0] == 1 << quality.LEAST_BITS
 
 
 def test_simhash_groups_equal_brute_force(rows, docs):
