@@ -8,9 +8,9 @@ that agree in a band of them are candidates; how registers of two sets of known
 size compare gives the likeliest similarity, and pairs that may be similar
 enough are compared on their full sets.
 
-Large groups are not expanded into all pairs.  First one likely link is
-proposed for each set that is not yet connected; after that, only pairs that
-would join different groups are left to be compared.
+Large groups are not expanded into all pairs: candidates meet in a task with
+their full sets, sets that are already connected are not compared again, and
+only one link for each set leaves the task.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ REGISTERS = BANDS * BAND
 BASE, RATE, LARGEST = 1.001, 20, (1 << 16) - 1
 #: Pairs are compared in full if their likeliest similarity is at least this, far below any that 120 registers give to a linked pair.
 CUT = 0.55
-#: Sets of one bucket that a task compares with as many others; larger buckets are cut into pieces.
-PIECE = 2048
+#: Shingles in the sets of one bucket that a task compares with as many others; larger buckets are cut into pieces.
+PIECE = 1 << 20
 
 _DRAW = np.random.default_rng(42)
 MULTIPLIERS = _DRAW.integers(0, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -78,39 +78,36 @@ def likeliest_similarity(greater: np.ndarray, less: np.ndarray, size: int, other
     return (b - np.sqrt(np.maximum(b * b - 4 * REGISTERS * (u * v) ** 2 * same, 0))) / (2 * REGISTERS * u * v)
 
 
-def propose_links(registers: np.ndarray, sizes: np.ndarray, root: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Index pairs of sets with different ``root`` that may be similar enough, and whether some were left for later.
+def link_sets(registers: np.ndarray, sizes: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs that connect all sets which links lead to from each other, one for each set but the first of a group.
 
-    Of each set's partners with one root, the ``most`` likeliest are taken.
-    With ``most`` 1 only likely links count, and what they connect is taken as
-    connected at once, which leaves one link for each set of a group.  Sets that are like
-    most others come first.
+    ``shingles`` holds the sets behind each other.  Sets that are like most others come first, as they connect many.
     """
-    left, right, more = [], [], most == 1
-    root, waiting = root.copy(), np.ones(len(root), dtype=bool)
+    distinct, numbers = np.unique(shingles, return_inverse=True)
+    starts, marked = np.cumsum(sizes) - sizes, np.zeros(len(distinct), dtype=bool)
+    root, waiting = np.arange(len(sizes)), np.ones(len(sizes), dtype=bool)
+    left, right = [], []
     typical = (registers == np.median(registers, axis=0)).sum(axis=1)
     for i in np.argsort(-typical, kind="stable").tolist():
         waiting[i] = False
-        small, large = np.minimum(sizes, sizes[i]), np.maximum(sizes, sizes[i])
-        apart = np.flatnonzero(waiting & (root != root[i]) & (100 * small >= PERCENT * large))
-        if not len(apart):
+        near = np.flatnonzero(waiting & (root != root[i]) & (100 * np.minimum(sizes, sizes[i]) >= PERCENT * np.maximum(sizes, sizes[i])))
+        others = registers[near]
+        found = likeliest_similarity((registers[i] > others).sum(axis=1), (registers[i] < others).sum(axis=1), sizes[i], sizes[near])
+        near = near[found >= CUT]
+        if not len(near):
             continue
-        others = registers[apart]
-        found = likeliest_similarity((registers[i] > others).sum(axis=1), (registers[i] < others).sum(axis=1), sizes[i], sizes[apart])
-        near = found >= (PERCENT / 100 if most == 1 else CUT)
-        apart, found = apart[near], found[near]
-        order = np.lexsort((-found, root[apart]))
-        apart = apart[order]
-        starts = np.flatnonzero(np.diff(root[apart], prepend=~root[apart[:1]]))
-        rank = np.arange(len(apart)) - np.repeat(starts, np.diff(starts, append=len(apart)))
-        more |= bool((rank >= most).any())
-        apart = apart[rank < most]
-        left.append(np.full(len(apart), i))
-        right.append(apart)
-        if most == 1 and len(apart):
-            root[np.isin(root, root[apart])] = root[i]
-    none = np.zeros(0, dtype=np.int64)
-    return np.concatenate([none, *left]), np.concatenate([none, *right]), more
+        own = numbers[starts[i] : starts[i] + sizes[i]]
+        marked[own] = True
+        behind = np.cumsum(sizes[near])
+        members = np.arange(behind[-1]) + np.repeat(starts[near] - behind + sizes[near], sizes[near])
+        shared = np.add.reduceat(marked[numbers[members]], behind - sizes[near], dtype=np.int64)
+        marked[own] = False
+        near = near[100 * shared >= PERCENT * (sizes[i] + sizes[near] - shared)]
+        joined, first = np.unique(root[near], return_index=True)
+        left += [i] * len(first)
+        right += near[first].tolist()
+        root[np.isin(root, joined)] = root[i]
+    return np.array(left, dtype=np.int64), np.array(right, dtype=np.int64)
 
 
 def whole_groups(batches: Iterator[pd.DataFrame], column: str) -> Iterator[pd.DataFrame]:
@@ -132,63 +129,45 @@ def meet(sets: DataFrame) -> DataFrame:
     """``meeting`` and ``key``: which sets are to be compared with each other, as they agree in a band of registers.
 
     Buckets with the same sets are compared once.  A bucket of more than
-    ``PIECE`` sets is cut into pieces, and every two pieces meet in a task.
+    ``PIECE`` shingles is cut into pieces, and every two pieces meet in a task.
     """
     bands = [F.xxhash64(F.lit(t), F.substring("registers", 2 * BAND * t + 1, 2 * BAND)) for t in range(BANDS)]
-    keyed = sets.select("key", F.explode(F.array(*bands)).alias("bucket"))
-    shared = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("key")).alias("members"))
-    once = shared.where("n > 1").groupBy("n", "members").agg(F.min("bucket").alias("bucket")).drop("members")
-    pieces = F.ceil(F.col("n") / PIECE).cast("int")
+    keyed = sets.select("key", "n_shingles", F.explode(F.array(*bands)).alias("bucket"))
+    shared = keyed.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"), F.bit_xor(F.xxhash64("key")).alias("members")
+    )
+    once = shared.where("n > 1").groupBy("n", "size", "members").agg(F.min("bucket").alias("bucket"))
+    pieces = F.ceil(F.col("size") / PIECE).cast("int")
     own = F.pmod(F.xxhash64("key"), pieces)
     meetings = F.transform(F.sequence(F.lit(0), pieces - 1), lambda p: F.xxhash64("bucket", F.least(p, own), F.greatest(p, own)))
     return keyed.join(once, "bucket").select("key", F.explode(meetings).alias("meeting"))
 
 
-def confirm_links(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Those of the ``pairs`` (``node``, ``root``) whose full sets are similar enough."""
-    of = lambda name: shingles.select(F.col("key").alias(name), F.col("shingles").alias(f"{name}_set"))
-    both = pairs.join(of("node"), "node").join(of("root"), "root")
-    shared = F.size(F.array_intersect("node_set", "root_set"))
-    union = F.size("node_set") + F.size("root_set") - shared
-    return both.where(100 * shared >= PERCENT * union).select("node", "root")
-
-
 def similar_sets(sets: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``root``: every set that is linked to one of lesser ``key``, with the least that links lead to.
 
     ``sets`` has ``key``, ``n_shingles`` and ``registers``, ``texts`` one text for each ``key``.
     """
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("binary")
     def list_shingles(column: pd.Series) -> pd.Series:
-        return column.map(lambda text: shingle_set(text).view(np.int64))
-
-    meetings = materialize(meet(sets).join(sets, "key"))
-    alone = meetings.select("key").distinct()
-    shingles = materialize(texts.join(alone, "key", "left_semi").select("key", list_shingles("text").alias("shingles")))
-    links = roots = meetings.select(F.col("key").alias("node"), F.col("key").alias("root")).limit(0)
-    most, more = 1, True
-    while more:
-
-        def propose(batches: Iterator[pd.DataFrame], most: int = most) -> Iterator[pd.DataFrame]:
-            for rows in whole_groups(batches, "meeting"):
-                keys, root, sizes = (rows[c].to_numpy() for c in ("key", "root", "n_shingles"))
-                registers = np.frombuffer(b"".join(rows["registers"]), dtype="<u2").reshape(-1, REGISTERS)
-                starts = np.flatnonzero(np.diff(rows["meeting"].to_numpy())) + 1
-                for lo, hi in zip([0, *starts], [*starts, len(rows)]):
-                    if (root[lo:hi] != root[lo]).any():
-                        i, j, left = propose_links(registers[lo:hi], sizes[lo:hi], root[lo:hi], most)
-                        a, b = keys[lo:hi][i], keys[lo:hi][j]
-                        yield pd.DataFrame({"node": np.maximum(a, b), "root": np.minimum(a, b), "more": left})
-
-        rooted = meetings.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-        sorted_meetings = rooted.repartition("meeting").sortWithinPartitions("meeting", "key")
-        proposed = materialize(sorted_meetings.mapInPandas(propose, "node long, root long, more boolean"))
-        links = links.union(confirm_links(proposed.select("node", "root").distinct(), shingles))
-        roots = connected_components(links)
-        more = bool(proposed.where("more").limit(1).count())
-        links, most = roots, 16 * most
-    return roots
+        return column.map(lambda text: shingle_set(text).tobytes())
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_groups(batches, "meeting"):
+            keys, sizes = rows["key"].to_numpy(), rows["n_shingles"].to_numpy()
+            registers = np.frombuffer(b"".join(rows["registers"]), dtype="<u2").reshape(-1, REGISTERS)
+            starts = np.flatnonzero(np.diff(rows["meeting"].to_numpy())) + 1
+            for lo, hi in zip([0, *starts], [*starts, len(rows)]):
+                shingles = np.frombuffer(b"".join(rows["shingles"].iloc[lo:hi]), dtype=np.uint64)
+                i, j = link_sets(registers[lo:hi], sizes[lo:hi], shingles)
+                a, b = keys[lo:hi][i], keys[lo:hi][j]
+                yield pd.DataFrame({"node": np.maximum(a, b), "root": np.minimum(a, b)})
+
+    meetings = materialize(meet(sets))
+    listed = texts.join(meetings.select("key").distinct(), "key", "left_semi").select("key", list_shingles("text").alias("shingles"))
+    gathered = meetings.join(sets, "key").join(listed, "key").repartition("meeting").sortWithinPartitions("meeting")
+    return connected_components(gathered.mapInPandas(link, "node long, root long").distinct())
 
 
 def group_similar(docs: DataFrame) -> DataFrame:

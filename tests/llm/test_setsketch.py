@@ -31,7 +31,7 @@ def changed(draw: random.Random, text: str, words: int) -> str:
     return " ".join(parts)
 
 
-@pytest.mark.parametrize("piece", [setsketch.PIECE, 8])
+@pytest.mark.parametrize("piece", [setsketch.PIECE, 1000])
 def test_groups_equal_all_pairs(spark, monkeypatch, piece):
     monkeypatch.setattr(setsketch, "PIECE", piece)
     draw = random.Random(11)
