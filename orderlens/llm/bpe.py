@@ -28,7 +28,7 @@ from orderlens.llm.common import read_corpus, with_places
 #: How byte-level vocabularies cut a text into words.
 WORDS = regex.compile(r" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
 #: Words whose ids a process remembers, and the longest such word.
-REMEMBERED = 50_000
+REMEMBERED = 250_000
 LONGEST_REMEMBERED = 32
 
 

@@ -146,7 +146,7 @@ def meet(sets: DataFrame) -> DataFrame:
 def similar_sets(sets: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``root``: every set that is linked to one of lesser ``key``, with the least that links lead to.
 
-    ``sets`` has ``key``, ``n_shingles`` and ``registers``, ``texts`` one text for each ``key``.
+    ``sets`` has ``key``, ``n_shingles``, ``registers`` and the ``row`` of one of its texts in ``texts``.
     """
 
     @F.pandas_udf("binary")
@@ -165,8 +165,9 @@ def similar_sets(sets: DataFrame, texts: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"node": np.maximum(a, b), "root": np.minimum(a, b)})
 
     meetings = materialize(meet(sets))
-    listed = texts.join(meetings.select("key").distinct(), "key", "left_semi").select("key", list_shingles("text").alias("shingles"))
-    gathered = meetings.join(sets, "key").join(listed, "key").repartition("meeting").sortWithinPartitions("meeting")
+    needed = sets.join(meetings, "key", "left_semi").select("row", "key")
+    listed = texts.join(needed, "row").select("key", list_shingles("text").alias("shingles"))
+    gathered = meetings.join(sets.drop("row"), "key").join(listed, "key").repartition("meeting").sortWithinPartitions("meeting")
     return connected_components(gathered.mapInPandas(link, "node long, root long").distinct())
 
 
@@ -194,8 +195,7 @@ def group_similar(docs: DataFrame) -> DataFrame:
         sketched.where("key IS NOT NULL").groupBy("key")
         .agg(F.min("row").alias("row"), F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"), F.max("registers").alias("registers"))
     )
-    one_each = sketched.select("row", "key", "text").join(sets.select("row"), "row", "left_semi")
-    roots = similar_sets(sets.select("key", "n_shingles", "registers"), one_each.select("key", "text")).withColumnRenamed("node", "key")
+    roots = similar_sets(sets.drop("first_id"), sketched.select("row", "text")).withColumnRenamed("node", "key")
     rooted = sets.select("key", "first_id").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(groups, "root").select("key", "component_id")
