@@ -10,7 +10,10 @@ second step does not fall back to another one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import any_present_flag, threshold_label
@@ -103,6 +106,34 @@ def review_answer_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def words_of(text: str | Column) -> Column:
+    """The words of a text: a letter or digit and all letters, digits and marks that follow."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*"), F.lit(0))
+
+
+def count_words_by_outcome(reviews: DataFrame) -> DataFrame:
+    """Per word of titles and messages: the reviews that have it, and how many of them are positive.
+
+    Case does not matter, nor whether an accent is a character of its own.
+    Exact repeated rows count once, and a word once for each row.
+    """
+
+    @F.pandas_udf("string")
+    def composed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: None if text is None else unicodedata.normalize("NFC", text).lower())
+
+    words = F.array_union(words_of(composed("review_comment_title")), words_of(composed("review_comment_message")))
+    positive = threshold_label("review_score", 4).alias("positive")
+    found = reviews.distinct().select(positive, F.explode(words).alias("word"))
+    counted = found.groupBy("word").agg(F.count(F.lit(1)).alias("reviews"), F.sum("positive").alias("positive_reviews"))
+    return counted.withColumn("positive_share", F.col("positive_reviews") / F.col("reviews"))
+
+
+def comment_words_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words of review titles and messages go with good and with bad reviews."""
+    return count_words_by_outcome(read_table(spark, data_dir, "order_reviews"))
+
+
 def duplicate_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review rows whose order id occurs on several rows, with that number of rows."""
     from orderlens.operators.relational import group_rows
@@ -197,3 +228,12 @@ SELECT review_score, count(*) AS reviews,
 FROM c WHERE review_score IS NOT NULL GROUP BY review_score
 """
 
+_WORDS = "regexp_extract_all(lower(nfc_normalize(coalesce({}, ''))), '[\\p{{L}}\\p{{Nd}}][\\p{{L}}\\p{{Nd}}\\p{{M}}]*')"
+
+COMMENT_WORDS_BY_OUTCOME_SQL = f"""
+SELECT word, count(*) AS reviews, CAST(sum(positive) AS BIGINT) AS positive_reviews, sum(positive) / count(*) AS positive_share
+FROM (SELECT CASE WHEN review_score >= 4 THEN 1 ELSE 0 END AS positive,
+             unnest(list_distinct({_WORDS.format('review_comment_title')} || {_WORDS.format('review_comment_message')})) AS word
+      FROM (SELECT DISTINCT * FROM order_reviews))
+GROUP BY word
+"""
