@@ -47,61 +47,30 @@ def confusion_matrix(
     )
 
 
-def _per_class(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group and class: true positives, predicted and actual counts."""
-    as_actual = counts.select(
-        *by,
-        F.col("actual").alias("cls"),
-        F.when(F.col("actual") == F.col("predicted"), F.col("rows")).otherwise(0).alias("tp"),
-        F.col("rows").alias("actual_rows"),
-        F.lit(0).cast("long").alias("predicted_rows"),
-    )
-    as_predicted = counts.select(
-        *by,
-        F.col("predicted").alias("cls"),
-        F.lit(0).cast("long").alias("tp"),
-        F.lit(0).cast("long").alias("actual_rows"),
-        F.col("rows").alias("predicted_rows"),
-    )
-    return (
-        as_actual.unionByName(as_predicted)
-        .groupBy(*by, "cls")
-        .agg(
-            F.sum("tp").alias("tp"),
-            F.sum("actual_rows").alias("actual_rows"),
-            F.sum("predicted_rows").alias("predicted_rows"),
-        )
-    )
-
-
-def _zero_if_null(c):
-    return F.coalesce(c, F.lit(0.0))
-
-
 def classification_metrics(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group: rows, accuracy, macro precision, macro recall and macro F1."""
+    """Per group: rows, accuracy, macro precision, macro recall and macro F1.
+
+    Each counted pair is split into its actual and its predicted class, so the
+    rows are read once and every later step works on the few counts.
+    """
     counts = confusion_counts(df, label, prediction, by)
-    per_class = _per_class(counts, by)
-    precision = _zero_if_null(F.try_divide(F.col("tp").cast("double"), F.col("predicted_rows")))
-    recall = _zero_if_null(F.try_divide(F.col("tp").cast("double"), F.col("actual_rows")))
-    scored = per_class.select(*by, precision.alias("p"), recall.alias("r")).withColumn(
-        "f1", _zero_if_null(F.try_divide(2 * F.col("p") * F.col("r"), F.col("p") + F.col("r")))
+    none, rows = F.lit(0).cast("long"), F.col("rows")
+    hits = F.when(F.col("actual") == F.col("predicted"), rows).otherwise(none)
+    side = lambda cls, tp, actual, predicted: F.struct(
+        F.col(cls).alias("cls"), tp.alias("tp"), actual.alias("actual_rows"), predicted.alias("predicted_rows")
     )
-    macro = scored.groupBy(*by).agg(
+    sides = counts.select(*by, F.inline(F.array(side("actual", hits, rows, none), side("predicted", none, none, rows))))
+    per_class = sides.groupBy(*by, "cls").agg(*[F.sum(c).alias(c) for c in ("tp", "actual_rows", "predicted_rows")])
+    share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+    tp = F.col("tp").cast("double")
+    scored = per_class.withColumns({"p": share(tp, F.col("predicted_rows")), "r": share(tp, F.col("actual_rows"))})
+    return scored.groupBy(*by).agg(
+        F.sum("actual_rows").cast("long").alias("rows"),
+        F.try_divide(F.sum("tp").cast("double"), F.sum("actual_rows")).alias("accuracy"),
         F.avg("p").alias("macro_precision"),
         F.avg("r").alias("macro_recall"),
-        F.avg("f1").alias("macro_f1"),
-    )
-    totals = counts.groupBy(*by).agg(
-        F.sum("rows").cast("long").alias("rows"),
-        (
-            F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("rows")).otherwise(0))
-            / F.sum("rows")
-        ).cast("double").alias("accuracy"),
+        F.avg(share(2 * F.col("p") * F.col("r"), F.col("p") + F.col("r"))).alias("macro_f1"),
     )
-    if by:
-        return totals.join(macro, list(by), "left")
-    return totals.crossJoin(macro)
 
 
 def accuracy(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:

@@ -92,8 +92,17 @@ def group_count_flag(
 
 
 def group_max(df: DataFrame, key: str, col: str, out: str) -> DataFrame:
-    """Add ``out``: the largest ``col`` of the row's ``key`` group."""
-    return df.withColumn(out, F.max(col).over(Window.partitionBy(key)))
+    """Add ``out``: the largest ``col`` of the row's ``key`` group (NULL for a NULL key).
+
+    As in ``group_rows``, a key that holds a large share of the table is spread over all tasks.
+    """
+    largest = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(col).alias(out))
+    return lookup_join(df, largest, key, "left", hot_keys=frequent_keys(df.select(key), key))
+
+
+def sort_rows(df: DataFrame, by: Sequence[str], ascending: bool = True) -> DataFrame:
+    """Rows in the order of ``by``; missing values come last either way."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() if ascending else F.col(c).desc_nulls_last() for c in by])
 
 
 def top_groups(
@@ -145,6 +154,7 @@ __all__ = [
     "group_rows",
     "group_count_flag",
     "group_max",
+    "sort_rows",
     "top_groups",
     "preview",
     "translate_column",

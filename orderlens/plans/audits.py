@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.operators.relational import drop_columns, group_max, group_rows, sort_rows
 from orderlens.operators.skew import frequent_keys, lookup_join
 from orderlens.plans.encoding import REQUIRED, present, with_delivery_days
 from orderlens.plans.modeling import FEATURE_TABLE_SQL
@@ -131,6 +132,16 @@ def reconcile_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return charged.join(paid, "order_id", "full").withColumn("difference", difference).withColumn("result", result)
 
 
+def item_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of orders whose largest item number is not their number of lines, which the roll-up gives as ``total_items``.
+
+    Exact repeated lines count once.
+    """
+    lines = drop_columns(read_table(spark, data_dir, "order_items").distinct(), ["shipping_limit_date", "price", "freight_value"])
+    numbered = group_rows(group_max(lines, "order_id", "order_item_id", "total_items"), "order_id", "lines")
+    return sort_rows(numbered.where("total_items != lines"), ["order_id", "order_item_id"])
+
+
 # ---------------------------------------------------------------- reference SQL
 
 REVIEW_EXCLUSION_REASONS_SQL = f"""
@@ -167,3 +178,10 @@ SELECT order_id, charged, paid, coalesce(paid, 0) - coalesce(charged, 0) AS diff
             WHEN paid < charged THEN 'underpaid' ELSE 'overpaid' END AS result
 FROM c FULL JOIN p USING (order_id)
 """
+
+ITEM_NUMBER_GAPS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_items),
+g AS (SELECT order_id, max(order_item_id) AS total_items, count(*) AS lines FROM l GROUP BY order_id)
+SELECT l.order_id, order_item_id, product_id, seller_id, total_items, lines
+FROM l JOIN g ON g.order_id = l.order_id WHERE total_items != lines
+"""

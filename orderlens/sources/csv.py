@@ -26,20 +26,13 @@ MISSING_TOKENS = ("NA", "N/A", "null", "NaN")
 _UNQUOTED_EMPTY = "\u0000unquoted-empty\u0000"
 
 
-def read_csv_extract(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    missing_tokens: Iterable[str] = MISSING_TOKENS,
-    multi_line: bool = False,
-) -> DataFrame:
-    """Read a headed CSV extract and bind its columns to ``schema`` by name.
+_WHOLE_NUMBER = r"^-?(0|[1-9][0-9]*)\z"
+_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?\z"
 
-    ``multi_line`` keeps quoted line breaks inside one record; it makes each
-    file unsplittable, so large extracts should come as many files.  Quoted
-    empty text stays empty text; an unquoted empty field is missing.
-    """
-    raw = (
+
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """A headed CSV extract with every column as text; only an unquoted empty field is missing."""
+    return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("multiLine", multi_line)
@@ -52,6 +45,44 @@ def read_csv_extract(
         .option("mode", "FAILFAST")
         .csv(path)
     )
+
+
+def infer_column_types(texts: DataFrame) -> dict[str, str]:
+    """For each text column the first of bigint, double and string that every value fits.
+
+    A number with a needless leading zero or a blank is text, as is a column
+    without values, so that casting to these types loses nothing.
+    """
+    tests = []
+    for i, c in enumerate(texts.columns):
+        text = F.col(f"`{c}`")
+        whole = text.rlike(_WHOLE_NUMBER) & text.try_cast("bigint").isNotNull()
+        tests += [F.every(F.when(text.isNotNull(), whole)).alias(f"whole{i}"), F.every(text.rlike(_NUMBER)).alias(f"number{i}")]
+    found = texts.agg(*tests).first()
+    kind = lambda i: "bigint" if found[f"whole{i}"] else "double" if found[f"number{i}"] else "string"
+    return {c: kind(i) for i, c in enumerate(texts.columns)}
+
+
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """A headed CSV extract with the column types that all its values fit (see :func:`infer_column_types`)."""
+    texts = read_csv_text(spark, path, multi_line)
+    return texts.select(*[F.col(f"`{c}`").cast(kind).alias(c) for c, kind in infer_column_types(texts).items()])
+
+
+def read_csv_extract(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    missing_tokens: Iterable[str] = MISSING_TOKENS,
+    multi_line: bool = False,
+) -> DataFrame:
+    """Read a headed CSV extract and bind its columns to ``schema`` by name.
+
+    ``multi_line`` keeps quoted line breaks inside one record; it makes each
+    file unsplittable, so large extracts should come as many files.  Quoted
+    empty text stays empty text; an unquoted empty field is missing.
+    """
+    raw = read_csv_text(spark, path, multi_line)
     missing = [m for m in missing_tokens]
     present = set(raw.columns)
     absent = [f.name for f in schema.fields if f.name not in present]
