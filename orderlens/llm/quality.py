@@ -24,6 +24,8 @@ from orderlens.session import materialize
 LEAST_BITS = 14
 #: Ratios in one inner array of the ratio table, as a power of two.
 BLOCK_BITS = 12
+#: Most ids of trusted documents that are sent to every task (128 MB).
+SENT_IDS = 1 << 24
 #: Words or pairs that smooth the counts of a bucket.
 PRIOR = 4
 #: A document is kept if its mean log-likelihood ratio is at least this.
@@ -101,11 +103,13 @@ def corpus_buckets(text_bytes: int) -> int:
     return 1 << max(LEAST_BITS, math.ceil(math.log2(8 * math.sqrt(max(text_bytes, 1)))))
 
 
-def count_grams(docs: DataFrame, buckets: int, name: str) -> DataFrame:
-    """``bucket`` and, as ``name``, how many words and pairs of all texts fall into it."""
-    hashes = F.transform(split_words(F.col("text")), lambda w: F.hash(w))
-    grams = docs.select(F.explode(let(hashes, lambda h: gram_buckets(h, buckets))).alias("bucket"))
-    return grams.groupBy("bucket").agg(F.count(F.lit(1)).alias(name))
+def flag_trusted(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``text`` of all documents, with ``trusted`` 1 where the ``doc_id`` is in ``trusted``, else null.
+
+    Up to ``SENT_IDS`` ids are sent to the texts, so that these stay where they are; more meet them in a shuffle.
+    """
+    ids = materialize(trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()).withColumn("trusted", F.lit(1))
+    return docs.select("doc_id", "text").join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", "left")
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
@@ -116,9 +120,9 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> Data
     are trusted as often as any other, so rare ones count little.  Without any
     trusted word all ratios are 0.
     """
-    ids = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
-    target = count_grams(docs.join(ids, "doc_id", "left_semi"), buckets, "target")
-    seen = materialize(count_grams(docs, buckets, "corpus").join(target, "bucket", "left").fillna(0, ["target"]))
+    hashes = F.transform(split_words(F.col("text")), lambda w: F.hash(w))
+    grams = flag_trusted(docs, trusted).select("trusted", F.explode(let(hashes, lambda h: gram_buckets(h, buckets))).alias("bucket"))
+    seen = materialize(grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("corpus"), F.count("trusted").alias("target")))
     total = seen.agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).first()
     if not total.target:
         return seen.select("bucket", F.lit(0.0).alias("ratio"))

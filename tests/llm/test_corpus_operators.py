@@ -73,7 +73,9 @@ def test_quality_rejects_text_unlike_the_trusted(spark):
     assert sorted(r[0] for r in kept.collect()) == list(range(30))
 
 
-def test_quality_scores_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("sent", [0, quality.SENT_IDS])
+def test_quality_scores_equal_brute_force(spark, monkeypatch, sent):
+    monkeypatch.setattr(quality, "SENT_IDS", sent)
     # Invented texts: the junk has the endings of the good words in the same order.
     words = "walking people often wonder whether summer evenings really matter".split()
     good = [(i, " ".join(words * 3)) for i in range(30)]
