@@ -39,6 +39,9 @@ CUT = 0.55
 #: Shingles in the sets of one bucket that a task compares with as many others; larger buckets are cut into pieces.
 PIECE = 1 << 20
 
+#: Most candidates whose places are sent to every task (128 MB), so that texts stay where they are; more meet them in a shuffle.
+SENT_ROWS = 1 << 23
+
 _DRAW = np.random.default_rng(42)
 MULTIPLIERS = _DRAW.integers(0, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -165,8 +168,9 @@ def similar_sets(sets: DataFrame, texts: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"node": np.maximum(a, b), "root": np.minimum(a, b)})
 
     meetings = materialize(meet(sets))
-    needed = sets.join(meetings, "key", "left_semi").select("row", "key")
-    listed = texts.join(needed, "row").select("key", list_shingles("text").alias("shingles"))
+    needed = materialize(sets.join(meetings, "key", "left_semi").select("row", "key"))
+    sent = F.broadcast(needed) if needed.count() <= SENT_ROWS else needed
+    listed = texts.join(sent, "row").select("key", list_shingles("text").alias("shingles"))
     gathered = meetings.join(sets.drop("row"), "key").join(listed, "key").repartition("meeting").sortWithinPartitions("meeting")
     return connected_components(gathered.mapInPandas(link, "node long, root long").distinct())
 

@@ -31,9 +31,10 @@ def changed(draw: random.Random, text: str, words: int) -> str:
     return " ".join(parts)
 
 
-@pytest.mark.parametrize("piece", [setsketch.PIECE, 1000])
-def test_groups_equal_all_pairs(spark, monkeypatch, piece):
+@pytest.mark.parametrize("piece, sent", [(setsketch.PIECE, setsketch.SENT_ROWS), (1000, 0)])
+def test_groups_equal_all_pairs(spark, monkeypatch, piece, sent):
     monkeypatch.setattr(setsketch, "PIECE", piece)
+    monkeypatch.setattr(setsketch, "SENT_ROWS", sent)
     draw = random.Random(11)
     text = lambda n: " ".join(f"w{draw.randrange(4000)}" for _ in range(n))
     texts = [text(draw.randint(1, 200)) for _ in range(30)]
