@@ -20,9 +20,14 @@ from orderlens.functions.columns import any_present_flag, threshold_label
 from orderlens.functions.timestamps import parse_day_first_strict, parse_iso_time
 from orderlens.operators.relational import keep_latest, preview
 from orderlens.operators.distributions import value_counts
+from orderlens.operators.skew import lookup_join
 from orderlens.plans.sqlparts import day_first_time
+from orderlens.session import materialize
 from orderlens.sources.tables import read_table
 
+#: A text score this close to 0 speaks for neither side.
+ROUNDING = 1e-9
+
 
 def label_reviews(reviews: DataFrame) -> DataFrame:
     """Add ``positive_review`` (score at least 4) and ``historical_review`` (has a comment)."""
@@ -111,24 +116,65 @@ def words_of(text: str | Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{Nd}][\p{L}\p{Nd}\p{M}]*"), F.lit(0))
 
 
+def comment_words() -> Column:
+    """The distinct words of a review's title and message, in lower case and with composed accents."""
+
+    @F.pandas_udf("string")
+    def composed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: None if text is None else unicodedata.normalize("NFC", text).lower())
+
+    return F.array_union(words_of(composed("review_comment_title")), words_of(composed("review_comment_message")))
+
+
 def count_words_by_outcome(reviews: DataFrame) -> DataFrame:
     """Per word of titles and messages: the reviews that have it, and how many of them are positive.
 
     Case does not matter, nor whether an accent is a character of its own.
     Exact repeated rows count once, and a word once for each row.
     """
-
-    @F.pandas_udf("string")
-    def composed(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: None if text is None else unicodedata.normalize("NFC", text).lower())
-
-    words = F.array_union(words_of(composed("review_comment_title")), words_of(composed("review_comment_message")))
     positive = threshold_label("review_score", 4).alias("positive")
-    found = reviews.distinct().select(positive, F.explode(words).alias("word"))
+    found = reviews.distinct().select(positive, F.explode(comment_words()).alias("word"))
     counted = found.groupBy("word").agg(F.count(F.lit(1)).alias("reviews"), F.sum("positive").alias("positive_reviews"))
     return counted.withColumn("positive_share", F.col("positive_reviews") / F.col("reviews"))
 
 
+def judge_by_words(reviews: DataFrame) -> DataFrame:
+    """How positive each review's words are among all other reviews, and whether its score says the opposite.
+
+    ``text_score`` adds up, over the distinct words of a review, the log odds
+    of meeting the word in a positive against a negative review.  The review
+    itself is taken out of the counts, so its own score has no say.  Exact
+    repeated rows count once; reviews without words are left out.
+    """
+    label = threshold_label("review_score", 4).alias("positive")
+    worded = materialize(
+        reviews.distinct()
+        .select("review_id", "order_id", "review_score", label, comment_words().alias("words"))
+        .where(F.size("words") > 0)
+        .withColumn("row", F.monotonically_increasing_id())
+    )
+    size = worded.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("positive"), F.lit(0)).alias("good"), F.sum(F.size("words")).alias("words")).first()
+    said = worded.select("row", "review_id", "order_id", "review_score", "positive", F.explode("words").alias("word"))
+    counts = materialize(said.groupBy("word").agg(F.sum("positive").alias("p"), F.sum(1 - F.col("positive")).alias("n")))
+    # At most a thousand words can hold a thousandth of all uses each.
+    common = counts.where(F.col("p") + F.col("n") >= (size.words or 0) / 1000).select("word")
+    own = F.col("positive")
+    odds = lambda count, rows: F.log((count + 1) / (rows + 2))
+    weight = odds(F.col("p") - own, F.lit(size.good) - own) - odds(F.col("n") - (1 - own), F.lit(size.rows - size.good) - (1 - own))
+    scored = (
+        lookup_join(said, counts, "word", "inner", common, ["row"])
+        .groupBy("row", "review_id", "order_id", "review_score", "positive")
+        .agg(F.sum(weight).alias("text_score"))
+    )
+    opposite = F.when(own == 1, F.col("text_score") < -ROUNDING).otherwise(F.col("text_score") > ROUNDING)
+    return scored.select("review_id", "order_id", "review_score", "text_score", opposite.alias("contradicts"))
+
+
+def contradicting_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews whose words speak against their stars, as after a wrong click."""
+    return judge_by_words(read_table(spark, data_dir, "order_reviews"))
+
+
 def comment_words_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which words of review titles and messages go with good and with bad reviews."""
     return count_words_by_outcome(read_table(spark, data_dir, "order_reviews"))
@@ -237,3 +283,21 @@ FROM (SELECT CASE WHEN review_score >= 4 THEN 1 ELSE 0 END AS positive,
       FROM (SELECT DISTINCT * FROM order_reviews))
 GROUP BY word
 """
+
+CONTRADICTING_REVIEWS_SQL = f"""
+WITH r AS (
+  SELECT row_number() OVER () AS id, review_id, order_id, review_score, CASE WHEN review_score >= 4 THEN 1 ELSE 0 END AS positive,
+         list_distinct({_WORDS.format('review_comment_title')} || {_WORDS.format('review_comment_message')}) AS words
+  FROM (SELECT DISTINCT * FROM order_reviews)
+), kept AS (SELECT * FROM r WHERE len(words) > 0),
+said AS (SELECT id, positive, unnest(words) AS word FROM kept),
+counts AS (SELECT word, sum(positive) AS p, sum(1 - positive) AS n FROM said GROUP BY word),
+totals AS (SELECT sum(positive) AS good, sum(1 - positive) AS bad FROM kept),
+scores AS (
+  SELECT id, sum(ln((p - positive + 1) / (good - positive + 2)) - ln((n - 1 + positive + 1) / (bad - 1 + positive + 2))) AS text_score
+  FROM said JOIN counts USING (word), totals GROUP BY id
+)
+SELECT review_id, order_id, review_score, text_score,
+       CASE WHEN positive = 1 THEN text_score < -1e-9 ELSE text_score > 1e-9 END AS contradicts
+FROM kept JOIN scores USING (id)
+"""

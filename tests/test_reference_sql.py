@@ -21,7 +21,7 @@ NAMED_APART = [
     (orders.translate_categories, orders.TRANSLATED_PRODUCTS_SQL),
     (reviews.clean_reviews, reviews.CLEANED_REVIEWS_SQL),
 ]
-PLAN_MODULES = ["reviews", "orders", "profiling", "histograms", "sales", "modeling", "ingest", "audits"]
+PLAN_MODULES = ["reviews", "orders", "profiling", "histograms", "sales", "modeling", "ingest", "audits", "foresight"]
 
 
 def _pairs():
