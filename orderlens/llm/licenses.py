@@ -1,18 +1,20 @@
-"""Find licence notices in documents by shared runs of words.
-
-All runs of ``GRAM`` words of a document are joined to the places where they
-stand in known notices.  Hits that follow each other in the document and in the
-notice make a span, whatever was inserted between them.  The words of the span
-are then compared with those of the notice, in order.  Words that tell licences
-apart, such as a version or NonCommercial, must be the same in both.
+"""Find licence notices in documents by voting along diagonals.
+
+All runs of ``GRAM`` words of all documents are joined to the places where they
+stand in known notices.  Hits whose distance between document and notice is the
+same lie on one diagonal; a notice with words put in or left out gives several
+that follow each other, and these are merged into one span.  The words of the
+span are then compared with those of the notice, in order.  Words that tell
+licences apart, such as a version or NonCommercial, must be the same in both.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import let, read_corpus
+from orderlens.session import materialize
 
 #: Words of a run, and the share of a notice's words that makes a find.
 GRAM = 4
@@ -121,75 +123,68 @@ def common_words(span: Column, notice: Column) -> Column:
     return F.array_max(F.aggregate(span, F.array_repeat(F.lit(0), F.size(notice) + 1), take))
 
 
-def known_notices(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
-    """One row per notice: ``label``, ``notice`` (its words) and ``runs``, where a run that stands twice is null."""
-    listed = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(text).alias("text")) for label, text in notices])
-    once = lambda runs: F.transform(runs, lambda run: F.when(F.size(F.filter(runs, lambda x: x == run)) == 1, run))
-    known = spark.range(1).select(F.explode(listed).alias("n")).select("n.label", license_words(F.col("n.text")).alias("notice"))
-    return known.withColumn("runs", let(word_runs(F.col("notice")), once))
+def notice_places(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
+    """Where runs stand in the notices: ``run``, ``notice`` (its number), ``length`` in words and ``notice_at``.
+
+    Runs that stand twice in a notice are left out, since they don't tell a place.
+    """
+    listed = spark.range(1).select(F.posexplode(F.array(*[license_words(F.lit(text)) for _, text in notices])).alias("notice", "words"))
+    placed = listed.select("notice", F.size("words").alias("length"), F.posexplode(word_runs(F.col("words"))).alias("notice_at", "run"))
+    return placed.groupBy("run", "notice", "length").agg(F.min("notice_at").alias("notice_at"), F.count(F.lit(1)).alias("n")).where("n = 1").drop("n")
 
 
-def quoted_spans(hits: Column, length: Column) -> Column:
-    """First and end word of each stretch of hits that follow each other in a notice of ``length`` words.
+def quoted_spans(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
+    """Spans of documents that may quote a notice: ``doc_id``, ``text_hash``, ``notice``, ``first_word`` and ``end_word``.
 
-    ``hits`` is sorted by ``at``.  A stretch ends where the notice starts over
-    and before a gap longer than the notice.  Words of the notice that are
-    missing at an end are made up for by as many words of the document.
+    Hits are counted together by diagonal before they are shuffled.  A span
+    takes in the next diagonal of its notice if that goes on in the notice and
+    begins within the notice's length.  Words of the notice that are missing at
+    an end are made up for by as many words of the document.  Rows that repeat
+    an id and a text are searched as one.
     """
+    runs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(word_runs(license_words(F.col("text")))).alias("at", "run"))
+    text = ["doc_id", "text_hash", "notice", "length"]
+    diagonals = (
+        runs.join(F.broadcast(notice_places(docs.sparkSession, notices)), "run")
+        .groupBy(*text, (F.col("at") - F.col("notice_at")).alias("offset"))
+        .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+    )
+    along = Window.partitionBy(*text).orderBy("first_at")
+    before = lambda name: F.lag(name).over(along)
+    back = F.col("first_at") - F.col("offset") <= before("last_at") - before("offset")
+    begins = before("last_at").isNull() | back | (F.col("first_at") - before("last_at") > F.col("length") + GRAM)
+    return (
+        diagonals.withColumn("begins", begins.cast("int"))
+        .withColumn("span", F.sum("begins").over(along))
+        .groupBy(*text, "span")
+        .agg(F.greatest(F.min_by("offset", "first_at"), F.lit(0)).alias("first_word"), (F.max_by("offset", "last_at") + F.col("length")).alias("end_word"))
+        .drop("length", "span")
+    )
 
-    def begins(hit: Column, i: Column) -> Column:
-        last = F.get(hits, i - 1)
-        return F.when((i == 0) | (hit.notice_at <= last.notice_at) | (hit.at - last.at > length + GRAM), i)
 
-    def span(starts: Column) -> Column:
-        def ends(start: Column, k: Column) -> Column:
-            first, last = F.get(hits, start), F.get(hits, F.coalesce(F.get(starts, k + 1), F.size(hits)) - 1)
-            return F.struct(
-                F.greatest(first.at - first.notice_at, F.lit(0)).alias("first_word"),
-                (last.at + length - last.notice_at).alias("end_word"),
-            )
+def verified_finds(words: Column, spans: Column, notices: list[tuple[str, str]] = NOTICES) -> Column:
+    """The ``label`` and ``score`` of each span whose words are those of its notice.
 
-        return F.transform(starts, ends)
+    ``score`` is the share of the notice's words that the span holds in order,
+    1 for a full quotation.  Of spans that overlap, those with the best score count.
+    """
+    known = F.array(*[F.struct(F.lit(label).alias("label"), license_words(F.lit(text)).alias("words")) for label, text in notices])
 
-    return let(F.array_compact(F.transform(hits, begins)), span)
+    def compare(span: Column, notice: Column, quoted: Column) -> Column:
+        families = F.array_intersect(notice.words, F.array(*map(F.lit, FAMILIES)))
+        same = (F.size(F.array_except(families, quoted)) == 0) & (telling_words(quoted) == telling_words(notice.words))
+        score = F.when((F.size(families) == 0) | same, common_words(quoted, notice.words) / F.size(notice.words)).otherwise(0.0)
+        return F.struct(notice.label.alias("label"), score.alias("score"), span.first_word.alias("first_word"), span.end_word.alias("end_word"))
 
+    def judge(span: Column) -> Column:
+        quoted = F.slice(words, span.first_word + 1, span.end_word - span.first_word)
+        return let(F.get(known, span.notice), lambda notice: let(quoted, lambda q: compare(span, notice, q)))
 
-def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
-    """Spans of documents that quote a notice: ``doc_id``, ``text_hash``, ``label``, ``first_word``, ``end_word`` and ``score``.
+    def best(finds: Column) -> Column:
+        beaten = lambda x: F.exists(finds, lambda y: (y.score > x.score) & (y.first_word < x.end_word) & (x.first_word < y.end_word))
+        return F.filter(finds, lambda x: ~beaten(x))
 
-    ``score`` is the share of the notice's words that the span holds in order,
-    1 for a full quotation.  Of spans that overlap, those with the best score
-    count.  Rows that repeat an id and a text are searched as one.
-    """
-    known = known_notices(docs.sparkSession, notices)
-    runs = [row.run for row in known.select(F.explode("runs").alias("run")).where("run IS NOT NULL").distinct().collect()]
-    met = lambda found: F.filter(F.transform(found, lambda run, i: F.struct(i.alias("at"), run.alias("run"))), lambda x: x.run.isin(runs))
-    quoting = (
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), license_words(F.col("text")).alias("words"))
-        .withColumn("met", met(word_runs(F.col("words"))))
-        .where(F.size("met") > 0)
-    )
-    placed = F.transform("met", lambda x: F.struct(x.at.alias("at"), (F.array_position("runs", x.run) - 1).cast("int").alias("notice_at")))
-    hits = F.filter(placed, lambda x: x.notice_at >= 0)
-    spans = (
-        quoting.join(F.broadcast(known), F.arrays_overlap("met.run", "runs"))
-        .withColumn("span", F.explode(let(hits, lambda h: quoted_spans(h, F.size("notice")))))
-        .select("doc_id", "text_hash", "label", "notice", "span.*", F.expr("slice(words, span.first_word + 1, span.end_word - span.first_word)").alias("quoted"))
-    )
-    families = F.array_intersect("notice", F.array(*map(F.lit, FAMILIES)))
-    same = (F.size(F.array_except(families, "quoted")) == 0) & (telling_words(F.col("quoted")) == telling_words(F.col("notice")))
-    verified = (
-        spans.where((F.size(families) == 0) | same)
-        .withColumn("score", common_words(F.col("quoted"), F.col("notice")) / F.size("notice"))
-        .where(F.col("score") >= COVERAGE)
-    )
-    beaten = lambda x: F.exists("finds", lambda y: (y.score > x.score) & (y.first_word < x.end_word) & (x.first_word < y.end_word))
-    return (
-        verified.groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(F.struct("label", "first_word", "end_word", "score")).alias("finds"))
-        .select("doc_id", "text_hash", F.explode(F.filter("finds", lambda x: ~beaten(x))).alias("find"))
-        .select("doc_id", "text_hash", "find.*")
-    )
+    return let(F.filter(F.transform(spans, judge), lambda x: x.score >= COVERAGE), best)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -197,38 +192,40 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     ``score`` is 1 where a phrase stands, else the best share of a notice that
     is quoted, else 0.  Documents without text have no words and no labels.
+
+    The spans are written first.  While they are small enough for a broadcast,
+    the texts stay where they are; beyond that both sides are shuffled.
     """
-    text = F.coalesce("text", F.lit(""))
+    spans = materialize(
+        quoted_spans(docs).groupBy(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).agg(
+            F.collect_list(F.struct("notice", "first_word", "end_word")).alias("spans")
+        )
+    )
     apart = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     named = "(?i)" + "|".join(phrase.replace(" ", apart) for phrase in PHRASES)
-    based = (
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), license_words(F.col("text")).alias("words"), text.rlike(named).alias("named"))
-        .withColumn("places", F.when(F.col("named"), phrase_places(F.col("words"), PHRASES)))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash"))
+    none = F.array().cast("array<string>")
+    return (
+        docs.select("doc_id", "text")
+        .join(spans, same, "left")
+        .select("doc_id", "spans", license_words(F.col("text")).alias("words"), F.coalesce("text", F.lit("")).rlike(named).alias("named"))
         .select(
             "doc_id",
-            "text_hash",
             F.size("words").cast("long").alias("n_words"),
-            F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_base"),
+            F.when(F.col("named"), phrase_places(F.col("words"), PHRASES)).alias("places"),
+            F.when(F.col("spans").isNotNull(), verified_finds(F.col("words"), F.col("spans"))).alias("finds"),
+        )
+        .withColumn("base", F.coalesce(F.array_distinct("places.label"), none))
+        .select(
+            "doc_id",
+            "n_words",
+            F.greatest(F.size("places"), F.lit(0)).cast("long").alias("n_base"),
             F.array_min("places.at").cast("long").alias("first_word"),
             F.array_max("places.at").cast("long").alias("last_word"),
-            F.coalesce(F.array_distinct("places.label"), F.array().cast("array<string>")).alias("base"),
+            F.array_join(F.sort_array("base"), ",").alias("base_labels"),
+            F.array_join(F.sort_array(F.array_union("base", F.coalesce("finds.label", none))), ",").alias("labels"),
+            F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("finds.score"), F.lit(0.0))).alias("score"),
         )
-        .withColumn("n_base", F.greatest("n_base", F.lit(0)))
-    )
-    found = find_notices(docs).groupBy(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).agg(
-        F.collect_set("label").alias("found"), F.max("score").alias("best")
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("text_hash") == F.col("__hash"))
-    labels = F.array_union("base", F.coalesce("found", F.array().cast("array<string>")))
-    return based.join(found, same, "left").select(
-        "doc_id",
-        "n_words",
-        "n_base",
-        "first_word",
-        "last_word",
-        F.array_join(F.sort_array("base"), ",").alias("base_labels"),
-        F.array_join(F.sort_array(labels), ",").alias("labels"),
-        F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("score"),
     )
 
 

@@ -227,6 +227,31 @@ def test_licence_notices_are_found_with_changes(spark):
     assert (found[2].n_base, found[2].first_word, found[2].last_word, found[2].n_words) == (2, 0, 6, 9)
 
 
+def test_licence_phrases_equal_brute_force(spark):
+    # Invented texts mixed from the words of the phrases.
+    draw = np.random.default_rng(8)
+    pool = ["under", "the", "MIT", "license", "apache", "version", "2", "cc", "by", "nc", "é"]
+    made = [draw.choice([" ", "-", "\n", ", "], 1)[0].join(draw.choice(pool, draw.integers(0, 60))) for _ in range(150)]
+    made += ["cc by nc " * 3000, "under the mit license cc by-nc", "", None]
+    found = by_id(licenses.scan_licenses(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")))
+    for i, text in enumerate(made):
+        words = [w for w in re.split(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower()) if w]
+        places = [(k, label) for phrase, label in licenses.PHRASES.items() for k in range(len(words)) if words[k : k + len(phrase.split())] == phrase.split()]
+        starts = [k for k, _ in places]
+        row = found[i]
+        assert (row.n_words, row.n_base, row.first_word, row.last_word) == (len(words), len(places), min(starts, default=None), max(starts, default=None))
+        assert row.base_labels == ",".join(sorted({label for _, label in places})) and set(filter(None, row.base_labels.split(","))) <= set(row.labels.split(","))
+
+
+def test_licence_spans_join_neighbouring_diagonals(spark):
+    # An invented document: a notice with words put in and left out, filler, and the same notice again.
+    notice = re.findall("[A-Za-z]+", licenses.NOTICES[1][1])
+    text = " ".join(["x"] * 5 + notice[:15] + ["new"] * 6 + notice[15:30] + notice[33:] + ["y"] * 400 + notice)
+    spans = licenses.quoted_spans(spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")).where("notice = 1").collect()
+    length = len(notice)
+    assert sorted((r.first_word, r.end_word) for r in spans) == [(5, 5 + length + 3), (5 + length + 3 + 400, 5 + 2 * length + 3 + 400)]
+
+
 def test_licence_variants_are_told_apart(spark):
     # Invented sentences around the wording of public notices.
     work = "This work is licensed under"
