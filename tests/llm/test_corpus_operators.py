@@ -284,6 +284,38 @@ def test_url_trees_judge_held_out_urls(spark):
     assert [(r.host, r.path, r.rule) for r in urls.judge_urls(odd).orderBy("page_id").collect()] == [("", "", None), ("", "", None), ("a.example.net", "/en/q", "example.net/en/")]
 
 
+def test_url_rules_equal_brute_force(spark):
+    # Invented URLs, with clashing column names, repeated rows and odd ones.
+    draw = np.random.default_rng(4)
+    pick = lambda *options: str(draw.choice(options))
+    made = [
+        pick("http://", "HTTPS://", "x", "://") + pick("", "a.", "WWW.", "not") + pick("example.net", "Example.COM", "site.org", "net", "other.biz")
+        + pick("", "/", "/en/", "/de/x", "/fr/", "/fr", "?/en/", "#a") + pick("", "?u=http://b.net/", "#", "/p?a=1&b=2")
+        for _ in range(300)
+    ] + [None, "", "http://", "http://net\n/en/"]
+    table = spark.createDataFrame([(i, u, "kept", 1, "old") for i, u in enumerate(made + made[:5])], "page_id long, url string, features string, prediction int, host string")
+    found = {r.page_id: r for r in urls.judge_urls(table).collect()}
+    assert len(found) == len(made) + 5 and {(r.features, r.prediction) for r in found.values()} == {("kept", 1)}
+    for i, url in enumerate(made + made[:5]):
+        rest = (url or "").partition("://")[2]
+        host = re.split("[/?#]", rest)[0]
+        path = re.split("[?#]", rest[len(host):])[0]
+        host = host.lower()
+        fits = [r for r in urls.RULES if f".{host}".endswith("." + r.partition("/")[0]) and path.startswith("/" + r.partition("/")[2])]
+        rule = max(fits, key=len, default=None)
+        assert (found[i].host, found[i].path, found[i].rule) == (host, path, rule), url
+        assert rule is None or found[i].verdict == urls.RULES[rule]
+
+
+def test_suffix_statistics_count_all_labelled_urls(spark, monkeypatch):
+    monkeypatch.setattr(urls, "TRAINING_LIMIT", 5)
+    rows = [(f"http://h{i}.s{i % 50}.biz/", f"h{i}.s{i % 50}.biz", "/", float(i % 50 < 25)) for i in range(500)]
+    labelled = spark.createDataFrame(rows, "url string, host string, path string, label double")
+    found = urls.with_suffix_shares(urls.with_features(labelled.drop("label")), labelled).select("suffix", "suffix_share").distinct().collect()
+    assert {r.suffix: r.suffix_share for r in found} == {f"s{k}.biz": pytest.approx((11 if k < 25 else 1) / 12) for k in range(50)}
+    assert urls.classify_urls(labelled.drop("label"), labelled).count() == 500
+
+
 def test_neighbours_reach_recall(spark):
     vectors = np.random.default_rng(5).normal(size=(600, 12)).astype(np.float32)
     vectors[100:140] = vectors[100]
