@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens.session import job_folder
+from orderlens.streaming import upsert
 from orderlens.streaming.upsert import merge_into, read_keyed_table, table_exists
 
 SCHEMA = "id string, ts string, v int"
@@ -56,3 +58,34 @@ def test_many_buckets_match_a_plain_dedup(spark):
         for r in batch.groupBy("id").agg(F.max("ts").alias("ts"), F.max("v").alias("v")).collect()
     )
     assert got == want
+
+
+def test_a_merge_that_stops_midway_leaves_the_old_table(spark, monkeypatch):
+    path = job_folder(spark, "upsert-crash")
+    merge_into(spark.createDataFrame([(k, "t1", 1) for k in "abcdef"], SCHEMA), path, ["id"], buckets=3)
+    before = rows(read_keyed_table(spark, path))
+    update = spark.createDataFrame([("a", "t2", 2), ("g", "t2", 2)], SCHEMA)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(upsert, "_switch_manifest", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            merge_into(update, path, ["id"])
+    assert rows(read_keyed_table(spark, path)) == before
+    merge_into(update, path, ["id"])
+    assert rows(read_keyed_table(spark, path)) == sorted([r for r in before if r[0] != "a"] + [("a", "t2", 2), ("g", "t2", 2)])
+
+
+def test_replaced_buckets_are_deleted_and_the_last_table_stays_readable(spark):
+    path = job_folder(spark, "upsert-versions")
+    tables = []
+    for v in range(5):
+        merge_into(spark.createDataFrame([("a", "t", v)], SCHEMA), path, ["id"], buckets=1)
+        tables.append(read_keyed_table(spark, path))
+    assert rows(tables[-1]) == [("a", "t", 4)] and rows(tables[-2]) == [("a", "t", 3)]
+    with pytest.raises(Exception, match="(?i)not exist|FileNotFound"):
+        rows(tables[0])
+    merge_into(spark.createDataFrame([], SCHEMA), path, ["id"], delete_keys=spark.createDataFrame([("a",)], "id string"))
+    assert rows(read_keyed_table(spark, path)) == []
