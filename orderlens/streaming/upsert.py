@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from orderlens.operators.relational import keep_latest
+from orderlens.session import materialize
 
 BUCKET = "__bucket"
 VERSION = "__version"
@@ -104,6 +105,8 @@ def merge_into(
     if delete_keys is not None and latest is not None:
         raise ValueError("deletes combine with replacing upserts only")
     spark = updates.sparkSession
+    # The updates are read several times below, and may come from costly joins.
+    updates = materialize(updates)
     numbers = _manifest_numbers(spark, path)
     manifest = _read_manifest(spark, path, numbers[-1]) if numbers else {"schema": updates.schema.jsonValue(), "buckets": {}, "count": buckets}
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(manifest["count"])).cast("int")
