@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, DecimalType
 
 from orderlens.functions.columns import nan_to_null
+from orderlens.operators.running import running_totals
 
 
 def _is_float(dtype) -> bool:
@@ -101,6 +102,30 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
 
+def exact_quartiles(values: DataFrame, group: str, value: str) -> DataFrame:
+    """``q1``, ``median`` and ``q3`` of each group, interpolated linearly between neighbouring values.
+
+    Rows are counted per value and the counts added up along the sorted values,
+    in ranges, so neither a frequent value nor a column of distinct values
+    gathers in one task.  Missing values are left out; groups without others have no row.
+    """
+    counted = values.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("__rows"))
+    ranked = running_totals(counted.withColumn("__upto", F.col("__rows")), group, [F.col(value)], ["__upto"])
+    sizes = ranked.groupBy(group).agg(F.max("__upto").alias("__size"))
+
+    def quartile(share: float) -> Column:
+        # The place asked for lies between two ranks; each gives its value by how near it is.
+        place = (F.col("__size") - 1) * F.lit(share)
+        rank, beyond = F.floor(place), place - F.floor(place)
+        holds = lambda r: (F.col("__upto") - F.col("__rows") <= r) & (r < F.col("__upto"))
+        part = F.when(holds(rank), 1 - beyond).otherwise(0.0) + F.when(holds(rank + 1), beyond).otherwise(0.0)
+        return F.sum(F.when(part > 0, part * F.col(value)))
+
+    return ranked.join(sizes, group).groupBy(group).agg(
+        quartile(0.25).alias("q1"), quartile(0.5).alias("median"), quartile(0.75).alias("q3")
+    )
+
+
 def describe_numeric(
     tables: Mapping[str, tuple[DataFrame, Sequence[str]]],
     approx: bool = False,
@@ -109,47 +134,35 @@ def describe_numeric(
     """Count, mean, sample deviation, min, quartiles and max per numeric column.
 
     NULL and NaN are left out; decimals are described as doubles.  Quartiles
-    interpolate linearly between order statistics (``percentile``); its
-    buffer holds each distinct value once, so for columns with very many
-    distinct values use ``approx=True`` (``percentile_approx``, whose answers
-    are values of the column within ``1/accuracy`` of the exact rank).
+    interpolate linearly between order statistics (:func:`exact_quartiles`),
+    which sorts the distinct values; ``approx=True`` spares that
+    (``percentile_approx``, whose answers are values of the column within
+    ``1/accuracy`` of the exact rank).
     """
-    parts = []
+    number = lambda name: nan_to_null(F.col(f"`{name}`").cast("double"))
+    quartiles = ["q1", "median", "q3"]
+    parts, values = [], []
     for table, (df, cols) in tables.items():
-        aggs = []
+        aggs, entries, each = [], [], []
         for i, name in enumerate(cols):
-            x = nan_to_null(F.col(f"`{name}`").cast("double"))
-            q = (
-                F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
-                if approx
-                else F.percentile(x, [0.25, 0.5, 0.75])
-            )
-            aggs += [
-                F.count(x).alias(f"__n{i}"),
-                F.avg(x).alias(f"__mean{i}"),
-                F.stddev_samp(x).alias(f"__std{i}"),
-                F.min(x).alias(f"__min{i}"),
-                q.alias(f"__q{i}"),
-                F.max(x).alias(f"__max{i}"),
-            ]
-        row = df.agg(*aggs)
-        entries = [
-            F.struct(
-                F.lit(table).alias("table_name"),
-                F.lit(name).alias("column_name"),
-                F.col(f"__n{i}").cast("long").alias("count"),
-                F.col(f"__mean{i}").alias("mean"),
-                F.col(f"__std{i}").alias("std"),
-                F.col(f"__min{i}").alias("min"),
-                F.col(f"__q{i}")[0].cast("double").alias("q1"),
-                F.col(f"__q{i}")[1].cast("double").alias("median"),
-                F.col(f"__q{i}")[2].cast("double").alias("q3"),
-                F.col(f"__max{i}").alias("max"),
-            )
-            for i, name in enumerate(cols)
-        ]
-        parts.append(_unpivot_row(row, entries))
-    return _union_all(parts)
+            x = number(name)
+            stats = {"count": F.count(x), "mean": F.avg(x), "std": F.stddev_samp(x), "min": F.min(x), "max": F.max(x)}
+            if approx:
+                stats["quartiles"] = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
+            aggs += [stat.alias(f"__{kind}{i}") for kind, stat in stats.items()]
+            names = [F.lit(table).alias("table_name"), F.lit(name).alias("column_name")]
+            entries.append(F.struct(*names, *[F.col(f"__{kind}{i}").alias(kind) for kind in stats]))
+            each.append(F.struct(F.to_json(F.struct(*names)).alias("of"), x.alias("value")))
+        parts.append(_unpivot_row(df.agg(*aggs), entries))
+        values.append(df.select(F.inline(F.array(*each))))
+    described = _union_all(parts)
+    if approx:
+        described = described.withColumns({q: F.col("quartiles")[i] for i, q in enumerate(quartiles)})
+    else:
+        found = exact_quartiles(_union_all(values), "of", "value")
+        of = F.to_json(F.struct("table_name", "column_name"))
+        described = described.withColumn("of", of).join(found, "of", "left")
+    return described.select("table_name", "column_name", "count", "mean", "std", "min", *quartiles, "max")
 
 
 def describe_categorical(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -40,11 +40,17 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a fresh local one if unset."""
+    """The shared checkpoint folder of the session.
+
+    In local mode a fresh local folder is set if there is none.  On a cluster
+    that is an error, since executors could not read each other's files there.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         # spark.checkpoint.dir is a core setting that a running session cannot
         # change, so the fallback folder is handed to the SparkContext instead.
         root = tempfile.mkdtemp(prefix="orderlens-")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from orderlens.operators.sampling import stratified_folds, stratified_split
 from orderlens.operators.skew import lookup_join
 from orderlens.plans.orders import rollup_order_lines, rollup_payment_rows
 from orderlens.plans.reviews import clean_review_versions
+from orderlens.session import checkpoint_root
 from orderlens.sources.schemas import ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS
 
 
@@ -173,6 +176,16 @@ def test_profiles(spark):
     assert duplicate_count(keys, [["k"]]).first().duplicates == 2
 
 
+def test_exact_quartiles_with_a_frequent_value_and_empty_columns(spark):
+    draw = np.random.default_rng(3)
+    many = [7.0] * 200 + draw.normal(5, 9, 401).tolist()
+    rows = [(x, None, 2.5 if i == 9 else None) for i, x in enumerate(many)] + [(None, float("nan"), None)]
+    table = spark.createDataFrame(rows, "many double, none double, one double").repartition(5)
+    found = {r.column_name: (r["count"], r.q1, r.median, r.q3) for r in describe_numeric({"t": (table, table.columns)}).collect()}
+    assert found["none"] == (0, None, None, None) and found["one"] == (1, 2.5, 2.5, 2.5)
+    assert found["many"] == (601, *[pytest.approx(q) for q in np.quantile(many, [0.25, 0.5, 0.75])])
+
+
 def test_exact_stratified_split_and_folds(spark):
     df = spark.range(100).select(F.col("id").cast("string").alias("key"),
                                  F.when(F.col("id") < 80, 1).otherwise(0).alias("y"))
@@ -212,3 +225,10 @@ def test_stratified_split_takes_any_number_of_classes(spark):
     df = spark.range(6000).select(F.col("id").cast("string").alias("key"), (F.col("id") % 1500).alias("label"))
     per_class = stratified_split(df, "label", "key", 0.25).where("split = 'test'").groupBy("label").count()
     assert per_class.groupBy("count").count().collect() == [(1, 1500)]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)
