@@ -59,12 +59,12 @@ def validate_by_month(facts: DataFrame) -> DataFrame:
         return encode_facts(rows, encoding).select("month", packed, F.col("positive_review").cast("double").alias("label"))
 
     def score(month: object, encoding: Encoding) -> DataFrame | None:
-        train = features(facts.where(F.col("known") < F.lit(month)), encoding)
+        train = materialize(features(facts.where(F.col("known") < F.lit(month)), encoding).select("features", "label"))
         classes = {row.label: row["count"] for row in train.groupBy("label").count().collect()}
         if len(classes) < 2:
             return None
         rows = sum(classes.values())
-        model = fit_family("logistic", BASELINE_PARAMS["logistic"], train, rows=rows)
+        model = fit_family("logistic", BASELINE_PARAMS["logistic"], train)
         scored = model.score(features(facts.where(F.col("month") == F.lit(month)), encoding))
         return scored.select("month", "label", "prediction", F.lit(rows).cast("long").alias("training_rows"))
 
