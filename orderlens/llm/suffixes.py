@@ -29,9 +29,11 @@ SPAN = 50
 GRAM = 24
 BATCH = 1 << 20
 RANGE = 16 << 20
-#: Bytes that are hashed at once, and strings that are sorted at once (more if they share an anchor).
+#: Bytes that are hashed at once, and strings that are sorted at once (more only if they are equal).
 BLOCK = 1 << 16
 SORTED = 1 << 17
+#: Parts of a range whose text is unpacked at once.
+PARTS = 64
 #: Bytes that make one letter of the difference cover; three names of three letters reach beyond SPAN.
 LETTER = 6
 _LAST = np.iinfo(np.int64).max
@@ -144,6 +146,30 @@ def first_owners(text: np.ndarray, starts: np.ndarray, owners: np.ndarray) -> np
     return out
 
 
+def first_owners_of_many(text: np.ndarray, starts: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """What :func:`first_owners` finds, for more strings than are sorted at once.
+
+    Equal strings have equal keys, so the strings are dealt by a key and each
+    share is sorted by itself, by all bytes of its strings.
+    """
+    key = np.zeros(len(starts), np.uint32)
+    for i in range(0, SPAN, 7):
+        key *= np.uint32(0x9E3779B1)
+        key += text[starts + i]
+    key ^= key >> np.uint32(15)
+    shares = (key % np.uint32(-(-2 * len(starts) // SORTED))).astype(np.uint16)
+    order = np.argsort(shares, kind="stable")
+    windows = np.lib.stride_tricks.sliding_window_view(text, SPAN)
+    out = np.empty(len(starts), np.int64)
+    for share in np.split(order, np.cumsum(np.bincount(shares))[:-1]):
+        if len(share):
+            _, which = np.unique(windows[starts[share]].view(f"S{SPAN}").ravel(), return_inverse=True)
+            least = np.full(which.max() + 1, _LAST)
+            np.minimum.at(least, which, owners[share])
+            out[share] = least[which]
+    return out
+
+
 def first_documents(texts: list[bytes], of: np.ndarray, anchors: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """The least owner of every ``SPAN``-byte string in the distinct ``texts``, text by text.
 
@@ -165,7 +191,8 @@ def first_documents(texts: list[bytes], of: np.ndarray, anchors: np.ndarray, own
         text = np.frombuffer(b"".join(texts[i] for i in some), np.uint8)
         lengths = counts[some] + SPAN - 1
         starts = spread(np.cumsum(lengths) - lengths, counts[some])
-        found = first_owners(text, starts, np.repeat(least[some], counts[some]))
+        find = first_owners if len(starts) <= 2 * SORTED else first_owners_of_many
+        found = find(text, starts, np.repeat(least[some], counts[some]))
         first[spread((np.cumsum(counts) - counts)[some], counts[some])] = found
     return first
 
@@ -202,7 +229,17 @@ def short(anchors: np.ndarray) -> np.ndarray:
 def joined(replies: list) -> np.ndarray:
     """The flags that all ranges have sent back, in the order of the ranges."""
     parts = sorted((reply["range"], reply["reply"]) for reply in replies) if replies is not None else []
-    return np.frombuffer(b"".join(flags for _, flags in parts), bool)
+    return np.concatenate([np.zeros(0, bool), *(unpacked(flags) for _, flags in parts)])
+
+
+def packed_flags(flags: np.ndarray) -> bytes:
+    """Eight flags in a byte, after one byte that says how many places of the last are unused."""
+    return bytes([-len(flags) % 8]) + np.packbits(flags).tobytes()
+
+
+def unpacked(flags: bytes) -> np.ndarray:
+    bits = np.frombuffer(flags, np.uint8)
+    return np.unpackbits(bits[1:], count=8 * len(bits) - 8 - int(bits[0])).view(bool)
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
@@ -265,8 +302,9 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
         return answers(rows, shared[which], [len(p) // 4 for p in rows["anchors"]])
 
     def answers(rows: pd.DataFrame, flags: np.ndarray, sizes: list[int]) -> pd.DataFrame:
-        parts = np.split(flags, np.cumsum(sizes)[:-1])
-        return pd.DataFrame({"range": rows["range"], "batch": rows["batch"], "reply": [p.tobytes() for p in parts]})
+        ends = np.cumsum(sizes).tolist()
+        replies = [packed_flags(flags[a:b]) for a, b in zip([0, *ends], ends)]
+        return pd.DataFrame({"range": rows["range"], "batch": rows["batch"], "reply": replies})
 
     def ask_strings(row: tuple) -> pd.DataFrame:
         batch, parts = Batch(row), []
@@ -282,16 +320,27 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
         return pd.DataFrame(parts, columns=columns)
 
     def find_repeats(rows: pd.DataFrame) -> pd.DataFrame:
-        anchors, owners = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("anchors", np.uint32), ("owners", np.int64)))
-        sizes = np.frombuffer(b"".join(rows["sizes"]), np.uint8).astype(np.int64)
-        raw, lengths = b"".join(map(zstandard.decompress, rows["texts"])), sizes + SPAN - 1
+        portions = [rows.iloc[i : i + PARTS] for i in range(0, len(rows), PARTS)]
         distinct: dict[bytes, int] = {}
-        spans = zip((np.cumsum(lengths) - lengths).tolist(), np.cumsum(lengths).tolist())
-        of = np.array([distinct.setdefault(raw[a:b], len(distinct)) for a, b in spans])
-        first = first_documents(list(distinct), of, anchors, owners)
+        of = [numbered(portion, distinct) for portion in portions]
+        anchors, owners = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("anchors", np.uint32), ("owners", np.int64)))
         counts = np.array([len(s) for s in distinct]) - SPAN + 1
-        repeated = first[spread((np.cumsum(counts) - counts)[of], sizes)] < np.repeat(owners, sizes)
-        return answers(rows, repeated, [int(np.frombuffer(s, np.uint8).sum(dtype=np.int64)) for s in rows["sizes"]])
+        before = np.cumsum(counts) - counts
+        first = first_documents(list(distinct), np.concatenate(of), anchors, owners)
+        out = []
+        for portion, which in zip(portions, of):
+            sizes, owners = run_sizes(portion), np.frombuffer(b"".join(portion["owners"]), np.int64)
+            repeated = first[spread(before[which], sizes)] < np.repeat(owners, sizes)
+            out.append(answers(portion, repeated, [int(np.frombuffer(s, np.uint8).sum(dtype=np.int64)) for s in portion["sizes"]]))
+        return pd.concat(out)
+
+    def run_sizes(rows: pd.DataFrame) -> np.ndarray:
+        return np.frombuffer(b"".join(rows["sizes"]), np.uint8).astype(np.int64)
+
+    def numbered(rows: pd.DataFrame, distinct: dict[bytes, int]) -> np.ndarray:
+        """The number of each run's text in ``distinct``, which takes the new ones."""
+        raw, ends = b"".join(map(zstandard.decompress, rows["texts"])), np.cumsum(run_sizes(rows) + SPAN - 1).tolist()
+        return np.array([distinct.setdefault(raw[a:b], len(distinct)) for a, b in zip([0, *ends], ends)], np.int32)
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:

@@ -9,6 +9,7 @@ import os
 import random
 import re
 import string
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -143,6 +144,24 @@ def test_repeated_passages_equal_brute_force(rows, docs):
         assert (found[i].n_removed, found[i].n_spans) == (len(gone), sum(p - 1 not in gone for p in gone))
 
 
+def test_a_phrase_of_many_documents_is_compared_in_bounded_memory():
+    """Invented texts around one phrase: all their strings share an anchor."""
+    draw = np.random.default_rng(3)
+    edges = draw.integers(97, 100, (2, 20_000, 18), dtype=np.uint8)
+    texts = list(dict.fromkeys(a.tobytes() + b"a phrase that very many documents share" + b.tobytes() for a, b in zip(*edges)))
+    owners = draw.permutation(len(texts))
+    first: dict[bytes, int] = {}
+    strings = [(text[p : p + 50], int(owner)) for text, owner in zip(texts, owners) for p in range(len(text) - 49)]
+    for string_, owner in strings:
+        first[string_] = min(owner, first.get(string_, owner))
+    tracemalloc.start()
+    found = suffixes.first_documents(texts, np.arange(len(texts)), np.full(len(texts), 7, np.uint32), owners)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == [first[string_] for string_, _ in strings]
+    assert peak < 90e6
+
+
 def test_bpe_equals_the_tokenizers_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
