@@ -14,6 +14,9 @@ keeps it in the checkpointed state store, not in memory of one task).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +30,10 @@ from orderlens.streaming.upsert import merge_into, read_keyed_table, table_exist
 from orderlens.operators.relational import keep_latest
 
 
+#: Bytes of extract files for each partition of the state.
+STATE_BYTES = 16 << 20
+
+
 def file_stream(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet extract folder as a stream, files taken oldest first."""
     reader = spark.readStream.schema(schema)
@@ -35,6 +42,24 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, max_files_
     return reader.parquet(folder)
 
 
+@contextmanager
+def sized_state(spark: SparkSession, source: str) -> Iterator[None]:
+    """Queries started within the block cut their state into as many partitions as ``source`` and the cores need.
+
+    Each micro-batch saves every partition, which takes longer than its rows if
+    they are few.  There are at most as many partitions as the session has for
+    shuffles.  A restarted query keeps the number that its checkpoint holds.
+    """
+    name, path = "spark.sql.shuffle.partitions", spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    size = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+    most = spark.conf.get(name)
+    spark.conf.set(name, min(int(most), max(spark.sparkContext.defaultParallelism, -(-size // STATE_BYTES))))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, most)
+
+
 def _start(df: DataFrame, checkpoint: str, trigger: dict, **sink) -> StreamingQuery:
     writer = df.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
     if "foreach_batch" in sink:
@@ -146,7 +171,8 @@ def start_daily_reviews(
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)
 
-    return _start(daily, checkpoint, trigger or {"availableNow": True}, foreach_batch=replace, mode="complete")
+    with sized_state(spark, source):
+        return _start(daily, checkpoint, trigger or {"availableNow": True}, foreach_batch=replace, mode="complete")
 
 
 # ---------------------------------------------------------------- roll-ups
