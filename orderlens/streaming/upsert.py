@@ -24,6 +24,7 @@ from orderlens.operators.relational import keep_latest
 from orderlens.session import materialize
 
 BUCKET = "__bucket"
+SLOT = "__slot"
 VERSION = "__version"
 #: Bucket folders that this process has written and may delete once they are replaced.
 _own_folders: set[str] = set()
@@ -105,6 +106,8 @@ def merge_into(
     if delete_keys is not None and latest is not None:
         raise ValueError("deletes combine with replacing upserts only")
     spark = updates.sparkSession
+    if latest is not None:
+        updates = keep_latest(updates, keys, latest, tie_break, nulls_latest=nulls_latest)
     # The updates are read several times below, and may come from costly joins.
     updates = materialize(updates)
     numbers = _manifest_numbers(spark, path)
@@ -119,8 +122,6 @@ def merge_into(
     if latest is None:
         stored = stored.join(changed, list(keys), "left_anti")
     combined = stored.unionByName(updates.select(*stored.columns))
-    if latest is not None:
-        combined = keep_latest(combined, keys, latest, tie_break, nulls_latest=nulls_latest)
 
     # Each bucket is spread over several write tasks by a second hash of the
     # key (independent of the bucket hash), so a large bucket is never written
@@ -128,7 +129,10 @@ def merge_into(
     spread = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // manifest["count"])
     slot = F.pmod(F.xxhash64(F.lit("file"), *[F.col(k) for k in keys]), F.lit(spread))
     version = f"{VERSION}={uuid.uuid4().hex}"
-    combined.withColumn(BUCKET, bucket).repartition(BUCKET, slot).write.partitionBy(BUCKET).parquet(os.path.join(path, version))
+    placed = combined.withColumns({BUCKET: bucket, SLOT: slot}).repartition(BUCKET, SLOT)
+    if latest is not None:  # all rows of a key have met, so this moves none of them again
+        placed = keep_latest(placed, [BUCKET, SLOT, *keys], latest, tie_break, nulls_latest=nulls_latest)
+    placed.drop(SLOT).write.partitionBy(BUCKET).parquet(os.path.join(path, version))
 
     fs, make = _files(spark, path)
     names = [status.getPath().getName() for status in fs.globStatus(make(os.path.join(path, version, f"{BUCKET}=*"))) or []]
