@@ -347,6 +347,22 @@ def test_neighbours_reach_recall(spark):
     assert len(found) == 150 and np.mean([r.vec_id in best[r.query_id] for r in found]) >= 0.9
 
 
+def test_the_queries_of_a_block_search_a_graph_together(monkeypatch):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(1000, 16))
+    vectors[:400] = vectors[0] + 1e-7 * rng.normal(size=(400, 16))  # near copies, more than a search keeps
+    points = neighbours.on_sphere(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    graph, searches, explore = neighbours.build_graph(points), [], neighbours.explore
+    monkeypatch.setattr(neighbours, "explore", lambda *args: searches.append(1) or explore(*args))
+    queries = points[400:600]
+    found = neighbours.search_graph(points, graph, queries)
+    assert len(searches) == len(graph)
+    best = np.argsort(-(queries @ points.T), axis=1)[:, :20]
+    assert np.mean([len({*a} & {*b}) / 20 for a, b in zip(best.tolist(), found.tolist())]) >= 0.9
+    few = neighbours.search_graph(points[:50], neighbours.build_graph(points[:50]), queries)
+    assert all({*range(50)} <= {*row} for row in few.tolist())
+
+
 STAGES = [quality.good_documents, simhash.distinct_documents, suffixes.without_repeats, mixing.mixed_corpus, bpe.tokenized_documents]
 
 
