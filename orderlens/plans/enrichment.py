@@ -80,4 +80,4 @@ def richer_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = run.split().select("order_id", "features", "label", "split")
     table = materialize(rows.join(distances, "order_id", "left").join(histories, "order_id", "left"))
     sets = {"base": [], "location": LOCATION, "history": LOCATION + HISTORY}
-    return compare_feature_sets(scale_by_training_rows(table, LOCATION + HISTORY), sets, {"base": run.baseline("logistic")})
+    return compare_feature_sets(scale_by_training_rows(table, LOCATION + HISTORY), sets, {"base": run.baselines(["logistic"])[0]})
